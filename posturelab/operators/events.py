@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from posturelab.config import CHANNEL_ROLES, CHANNELS
 from posturelab.functions import decode as D
 from posturelab.functions.rules import classify, grade_of, recommendation_of
-from posturelab.functions.timeutil import instant_of
+from posturelab.functions.timeutil import epoch_ms, instant_of
 from posturelab.sources.archive import RECORD_KEY, distinct_records, user_or_default
 
 KEY = list(RECORD_KEY)
@@ -101,6 +101,7 @@ def _classified(messages: DataFrame) -> DataFrame:
         user_or_default("chair_id").alias("chair_id"),
         "time_ms",
         classify({c: F.col(c) for c in CHANNELS}).alias("posture_id"),
+        epoch_ms(F.col("kafka_ts")).alias("arrival_ms"),
     )
     return distinct_records(rows)
 
@@ -139,5 +140,8 @@ def posture_events(messages: DataFrame) -> DataFrame:
 
 
 def event_core(messages: DataFrame) -> DataFrame:
-    """Narrow events (record id, user_id, chair_id, time_ms, posture_id) for aggregations."""
+    """Narrow events (record id, user_id, chair_id, time_ms, posture_id, arrival_ms) for aggregations.
+
+    Columns a caller does not use are pruned by Catalyst down to the scan.
+    """
     return _classified(messages)

@@ -1,0 +1,6 @@
+"""DuckDB statements of what the queries return, used to test the Spark jobs.
+
+Filled in from the ``.sql`` files that sit beside each operator module.
+"""
+
+ORACLE_SQL: dict[str, str] = {}
