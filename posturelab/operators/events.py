@@ -38,9 +38,26 @@ def rejected(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("reason").isNotNull())
 
 
-def decode_readings(messages: DataFrame) -> DataFrame:
-    """One row per accepted record: record id, user and chair (null read as 1), seven channels, time_ms."""
-    rows = accepted(decode_messages(messages)).select(
+def _fail_on_rejection(decoded: DataFrame) -> DataFrame:
+    """Keeps every row, but raises at the first rejected one (the condition is never pruned)."""
+    message = F.concat(
+        F.lit("rejected message "),
+        F.concat_ws(":", *[F.col(c).cast("string") for c in KEY]),
+        F.lit(": "),
+        F.col("reason"),
+    )
+    return decoded.where(F.when(F.col("reason").isNotNull(), F.raise_error(message)).isNull())
+
+
+def decode_readings(messages: DataFrame, strict: bool = False) -> DataFrame:
+    """One row per accepted record: record id, user and chair (null read as 1), seven channels, time_ms.
+
+    With ``strict`` the job fails at the first rejected record instead of skipping it.
+    """
+    decoded = decode_messages(messages)
+    if strict:
+        decoded = _fail_on_rejection(decoded)
+    rows = accepted(decoded).select(
         *KEY,
         user_or_default("user_id").alias("user_id"),
         user_or_default("chair_id").alias("chair_id"),
@@ -56,25 +73,6 @@ def reject_invalid_readings(messages: DataFrame) -> DataFrame:
     return distinct_records(rows)
 
 
-def assert_all_accepted(messages: DataFrame) -> DataFrame:
-    """Strict mode: the decoded readings, failing the job at the first rejected record."""
-    checked = decode_messages(messages).select(
-        "*",
-        F.when(
-            F.col("reason").isNotNull(),
-            F.raise_error(
-                F.concat(
-                    F.lit("rejected message "),
-                    F.concat_ws(":", *[F.col(c).cast("string") for c in KEY]),
-                    F.lit(": "),
-                    F.col("reason"),
-                )
-            ),
-        ).alias("_strict"),
-    )
-    return checked.drop("_strict")
-
-
 def default_missing_fields(messages: DataFrame) -> DataFrame:
     """Accepted records with at least one absent, null or empty field, and which ones."""
     rows = (
