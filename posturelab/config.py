@@ -36,7 +36,7 @@ ALERT_GRADES = ("Poor", "Very Poor")
 # Alert title and topics of the outgoing messages.
 ALERT_TITLE = "Correct your Posture"
 PUSH_TOPIC = "news"
-DEFAULT_MQTT_TOPIC = "notification_smartchair"
+DEFAULT_MQTT_TOPIC = "posture-alerts"
 
 
 @dataclass(frozen=True)

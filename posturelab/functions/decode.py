@@ -49,35 +49,13 @@ def parse_body(value: Column) -> Column:
     return F.from_json(value, "map<string,string>", JSON_OPTIONS)
 
 
-def _decoded_struct(body: Column, keys_last_first: Column, values_last_first: Column,
-                    fields: Sequence[str]) -> Column:
-    typed: dict[str, Column] = {}
-    bad: list[Column] = []
-    defaulted: list[Column] = []
-    for name in fields:
-        pos = F.array_position(keys_last_first, F.lit(name))
-        text = F.get(values_last_first, (pos - F.lit(1)).cast("int"))
-        target = "bigint" if name == "time" else "int"
-        blank = text.isNull() | (text == F.lit(""))
-        val = text.try_cast(_NUMBER_TYPE).try_cast(target)
-        typed[name] = F.when(blank, F.lit(0).cast(target)).otherwise(val)
-        bad.append(~blank & val.isNull())
-        defaulted.append(F.when(blank, F.lit(name)))
-
-    any_bad = bad[0]
-    for b in bad[1:]:
-        any_bad = any_bad | b
-    known = F.array(*[F.lit(f) for f in READING_FIELDS])
-    reason = (
-        F.when(body.isNull(), F.lit(MALFORMED))
-        .when(F.size(F.array_except(F.map_keys(body), known)) > 0, F.lit(UNKNOWN_FIELD))
-        .when(any_bad, F.lit(BAD_VALUE))
-    )
-    return F.struct(
-        reason.alias("reason"),
-        F.array_compact(F.array(*defaulted)).alias("defaulted"),
-        *[typed[n].alias(n) for n in fields],
-    )
+def _number(text: Column, target: str) -> Column:
+    """Integer value of a field's text, truncated toward zero; null when it is not a number in range.
+
+    Plain integers take the fast string-to-integer cast; anything else (fractions,
+    exponents) goes through an exact decimal.
+    """
+    return F.coalesce(text.try_cast(target), text.try_cast(_NUMBER_TYPE).try_cast(target))
 
 
 def with_decode(df: DataFrame, value_col: str = "value", fields: Sequence[str] = READING_FIELDS) -> DataFrame:
@@ -87,12 +65,14 @@ def with_decode(df: DataFrame, value_col: str = "value", fields: Sequence[str] =
     0, in field order.  Channels are ``int`` and ``time`` is ``bigint``, defaults
     applied; values of rejected bodies are meaningless.
 
-    Plan shape: the parse is its own projected column, and the decode is emitted
-    through a one-element ``inline``.  Catalyst therefore keeps exactly one
-    ``from_json`` per row: a later filter on ``reason`` cannot be pushed below the
+    Plan shape: the parse, the per-field texts and the per-field numbers are each
+    their own projection, so every expression is evaluated once per row; the final
+    decode is emitted through a one-element ``inline`` over plain column
+    references.  A later filter on ``reason`` therefore cannot be pushed below the
     generator and re-evaluate the parse.
     """
     cols = df.columns
+    body = F.col("_body")
     parsed = df.select(*cols, parse_body(F.col(value_col)).alias("_body"))
     parsed = parsed.select(
         *cols,
@@ -100,5 +80,38 @@ def with_decode(df: DataFrame, value_col: str = "value", fields: Sequence[str] =
         F.reverse(F.map_keys("_body")).alias("_keys_last_first"),
         F.reverse(F.map_values("_body")).alias("_values_last_first"),
     )
-    decoded = _decoded_struct(F.col("_body"), F.col("_keys_last_first"), F.col("_values_last_first"), fields)
-    return parsed.select(*cols, F.inline(F.array(decoded)))
+    texts = parsed.select(
+        *cols,
+        body.isNull().alias("_malformed"),
+        (F.size(F.array_except(F.map_keys(body), F.array(*[F.lit(f) for f in READING_FIELDS]))) > 0).alias("_unknown"),
+        *[
+            F.get(F.col("_values_last_first"), (F.array_position(F.col("_keys_last_first"), F.lit(n)) - F.lit(1)).cast("int"))
+            .alias(f"_text_{n}")
+            for n in fields
+        ],
+    )
+    numbers = texts.select(
+        *cols,
+        "_malformed",
+        "_unknown",
+        *[(F.col(f"_text_{n}").isNull() | (F.col(f"_text_{n}") == F.lit(""))).alias(f"_blank_{n}") for n in fields],
+        *[_number(F.col(f"_text_{n}"), "bigint" if n == "time" else "int").alias(f"_num_{n}") for n in fields],
+    )
+    any_bad = None
+    for n in fields:
+        bad = ~F.col(f"_blank_{n}") & F.col(f"_num_{n}").isNull()
+        any_bad = bad if any_bad is None else any_bad | bad
+    reason = (
+        F.when(F.col("_malformed"), F.lit(MALFORMED))
+        .when(F.col("_unknown"), F.lit(UNKNOWN_FIELD))
+        .when(any_bad, F.lit(BAD_VALUE))
+    )
+    decoded = F.struct(
+        reason.alias("reason"),
+        F.array_compact(F.array(*[F.when(F.col(f"_blank_{n}"), F.lit(n)) for n in fields])).alias("defaulted"),
+        *[
+            F.when(F.col(f"_blank_{n}"), F.lit(0).cast("bigint" if n == "time" else "int")).otherwise(F.col(f"_num_{n}")).alias(n)
+            for n in fields
+        ],
+    )
+    return numbers.select(*cols, F.inline(F.array(decoded)))

@@ -286,15 +286,7 @@ def approx_lag_quantiles(spark, tables_dir):
 
 
 def daily_posture_mix(spark, tables_dir):
-    from posturelab.functions.timeutil import utc_date
-
-    stats = W.window_stats(
-        _events(spark, tables_dir), window_col="day", window_start=utc_date(F.col("time_ms"))
-    )
-    counts = W.counts_from_stats(stats, window_col="day")
-    return counts.join(stats.select("user_id", "day", "events"), ["user_id", "day"]).select(
-        "user_id", "day", "posture_id", "n", (F.col("n") / F.col("events")).alias("share")
-    )
+    return Q.daily_posture_mix(_events(spark, tables_dir))
 
 
 def daily_window_outcomes(spark, tables_dir):

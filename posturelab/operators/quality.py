@@ -143,3 +143,18 @@ def approx_lag_quantiles(events: DataFrame, accuracy: int = 10_000) -> DataFrame
             F.col("q")[2].alias("p99_ms"),
         )
     )
+
+
+def daily_posture_mix(events: DataFrame) -> DataFrame:
+    """Per user, UTC reading day and posture: readings and their share of the user's day."""
+    from posturelab.operators.summary import window_stats
+    from posturelab.config import POSTURE_IDS
+
+    stats = window_stats(events, window_col="day", window_start=utc_date(F.col("time_ms")))
+    ids = F.array(*[F.lit(i) for i in sorted(POSTURE_IDS)])
+    pairs = F.arrays_zip(ids.alias("posture_id"), F.col("counts").alias("n"))
+    return (
+        stats.select("user_id", "day", "events", F.inline(pairs))
+        .where(F.col("n") > 0)
+        .select("user_id", "day", F.col("posture_id").cast("int"), "n", (F.col("n") / F.col("events")).alias("share"))
+    )

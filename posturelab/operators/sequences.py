@@ -22,6 +22,7 @@ from posturelab.functions.rules import is_alert
 from posturelab.functions.timeutil import floor_div, floor_to
 from posturelab.operators.events import KEY
 from posturelab.operators.summary import dominant_of
+from posturelab.workspace import materialize
 
 # Time length of the groups inside which readings are ordered.
 CHUNK_MS = 3_600_000
@@ -30,20 +31,24 @@ CHUNK_MS = 3_600_000
 def posture_transitions(summaries: DataFrame, window_ms: int = WINDOW_MS) -> DataFrame:
     """Counts of (previous dominant posture -> next) between a user's adjacent windows.
 
-    An equi-join of the summaries with themselves shifted by one window: both sides
-    are hash-partitioned by (user, window), so no user is gathered in one task.
+    Each summary is emitted twice, as the "to" side of its own window and as the
+    "from" side of the next window; one aggregate keyed by (user, window) pairs the
+    two sides.  The summaries are computed once, there is no join, and the shuffle is
+    keyed by (user, window), so no user is gathered in one task.
     """
-    prev = summaries.select(
-        "user_id",
-        F.try_add(F.col("window_start_ms"), F.lit(window_ms).cast("bigint")).alias("window_start_ms"),
-        F.col("posture_id").alias("from_posture"),
+    sides = F.array(
+        F.struct(F.col("window_start_ms").alias("w"), F.lit(None).cast("int").alias("from_p"),
+                 F.col("posture_id").alias("to_p")),
+        F.struct(F.try_add(F.col("window_start_ms"), F.lit(window_ms).cast("bigint")).alias("w"),
+                 F.col("posture_id").alias("from_p"), F.lit(None).cast("int").alias("to_p")),
     )
-    nxt = summaries.select("user_id", "window_start_ms", F.col("posture_id").alias("to_posture"))
-    return (
-        prev.join(nxt, ["user_id", "window_start_ms"])
-        .groupBy("user_id", "from_posture", "to_posture")
-        .agg(F.count(F.lit(1)).alias("n"))
+    pairs = (
+        summaries.select("user_id", F.inline(sides))
+        .groupBy("user_id", "w")
+        .agg(F.max("from_p").alias("from_posture"), F.max("to_p").alias("to_posture"))
+        .where(F.col("from_posture").isNotNull() & F.col("to_posture").isNotNull())
     )
+    return pairs.groupBy("user_id", "from_posture", "to_posture").agg(F.count(F.lit(1)).alias("n"))
 
 
 def bad_window_streaks(summaries: DataFrame, window_ms: int = WINDOW_MS, alert_grades=None) -> DataFrame:
@@ -104,12 +109,16 @@ def reading_durations(events: DataFrame, chunk_ms: int = CHUNK_MS) -> DataFrame:
     """Each event with the time until the same user's next event (null for the last one).
 
     Events are ordered by time_ms, then record id.  Among events sharing a time, all
-    but the last have duration 0; the last one waits for the next later time.
+    but the last have duration 0; the last one waits for the next later time.  The
+    narrow events are read twice (per-millisecond points, then the event rows), so
+    they are checkpointed to the session's checkpoint folder once instead of
+    decoding the archive twice.
     """
+    events = materialize(events.select(*KEY, "user_id", "time_ms", "posture_id"))
     points = _next_point_time(_points(events), chunk_ms).select(
         "user_id", "time_ms", "next_time", F.struct(*[F.col(f"last.{k}") for k in KEY]).alias("last_key")
     )
-    joined = events.select(*KEY, "user_id", "time_ms", "posture_id").join(points, ["user_id", "time_ms"])
+    joined = events.join(points, ["user_id", "time_ms"])
     is_last = F.struct(*KEY) == F.col("last_key")
     duration = F.when(is_last, F.try_subtract(F.col("next_time"), F.col("time_ms"))).otherwise(F.lit(0).cast("bigint"))
     return joined.select(*KEY, "user_id", "time_ms", "posture_id", duration.alias("duration_ms"))
@@ -118,23 +127,28 @@ def reading_durations(events: DataFrame, chunk_ms: int = CHUNK_MS) -> DataFrame:
 def time_in_posture(events: DataFrame, gap_ms: int = 300_000, chunk_ms: int = CHUNK_MS) -> DataFrame:
     """Per user and posture: readings, and time held summed over steps of at most ``gap_ms``.
 
-    Computed from per-millisecond points, without joining back to single events: the
-    only non-zero step at a point belongs to its last event.
+    Computed from per-millisecond points alone: a point carries its readings per
+    posture, and the only non-zero step at a point belongs to its last event.
     """
     points = _next_point_time(_points(events), chunk_ms)
     step = F.try_subtract(F.col("next_time"), F.col("time_ms"))
-    held = points.select(
-        "user_id",
-        F.col("last.posture_id").alias("posture_id"),
-        F.when(step <= F.lit(gap_ms), step).otherwise(F.lit(0).cast("bigint")).alias("held"),
+    held = F.when(step <= F.lit(gap_ms), step).otherwise(F.lit(0).cast("bigint"))
+    per_posture = F.array(
+        *[
+            F.struct(
+                F.lit(i).alias("posture_id"),
+                F.col(c).alias("readings"),
+                F.when(F.col("last.posture_id") == F.lit(i), held).otherwise(F.lit(0).cast("bigint")).alias("held"),
+            )
+            for i, c in zip(sorted(POSTURE_IDS), _count_columns())
+        ]
     )
-    held_by_posture = held.groupBy("user_id", "posture_id").agg(F.sum("held").alias("held_ms"))
-    counts = events.groupBy("user_id", "posture_id").agg(F.count(F.lit(1)).alias("readings"))
-    return counts.join(held_by_posture, ["user_id", "posture_id"], "left").select(
-        "user_id",
-        "posture_id",
-        "readings",
-        F.coalesce(F.col("held_ms"), F.lit(0).cast("bigint")).alias("held_ms"),
+    return (
+        points.select("user_id", F.inline(per_posture))
+        .groupBy("user_id", "posture_id")
+        .agg(F.sum("readings").alias("readings"), F.sum("held").alias("held_ms"))
+        .where(F.col("readings") > 0)
+        .select("user_id", F.col("posture_id").cast("int"), "readings", "held_ms")
     )
 
 

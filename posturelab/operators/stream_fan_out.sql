@@ -4,6 +4,6 @@ SELECT notification_id, 'push' AS channel, 'news' AS topic,
            || ',"title":"Correct your Posture"}}}' AS payload
 FROM batch_alerts
 UNION ALL
-SELECT notification_id, 'mqtt' AS channel, 'notification_smartchair' AS topic,
+SELECT notification_id, 'mqtt' AS channel, 'posture-alerts' AS topic,
        '{"body":' || to_json(recommendation) || ',"title":"Correct your Posture"}' AS payload
 FROM batch_alerts

@@ -32,9 +32,24 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Round-robin repartition of a batch scan that yields fewer splits than there are cores.
+
+    Parquet splits at row groups, so a small archive of a few row groups would decode
+    on a few cores only.  A large archive has far more splits than cores and is left
+    untouched, so no shuffle of raw messages happens at scale.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_messages(spark: SparkSession, path: str) -> DataFrame:
     """The raw message archive, one row per exported record (copies included)."""
-    return spark.read.schema(MESSAGE_SCHEMA).parquet(path)
+    return spread_small_input(spark.read.schema(MESSAGE_SCHEMA).parquet(path))
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:

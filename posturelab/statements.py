@@ -40,4 +40,4 @@ def load_dir(folder: Path) -> dict[str, str]:
     return {p.stem: compose(p.read_text()) for p in sorted(folder.glob("*.sql"))}
 
 
-ORACLE_SQL: dict[str, str] = load_dir(_HERE / "operators")
+STATEMENTS: dict[str, str] = load_dir(_HERE / "operators")

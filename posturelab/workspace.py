@@ -10,19 +10,26 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; a new temporary one when none is set."""
+    """The session's shared checkpoint folder; a new temporary one when none is set.
+
+    The folder is also made the context's checkpoint directory, for
+    ``DataFrame.checkpoint``.
+    """
     sc = spark.sparkContext
     root = sc.getConf().get(CHECKPOINT_CONF, None) or spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
-        root = sc.getCheckpointDir()
+        current = sc.getCheckpointDir()
+        # The context puts its checkpoints in a sub-folder of the configured one.
+        root = current.rstrip("/").rsplit("/", 1)[0] if current else None
     if not root:
         root = tempfile.mkdtemp(prefix="posturelab-")
+    if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
 
@@ -30,3 +37,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unused folder path for one run of a job."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Writes ``df`` once to the session's checkpoint folder and returns a frame reading it.
+
+    Used where a plan needs the same intermediate rows twice: the lineage is cut, so
+    the costly upstream work (parsing the archive) runs once, and lost executors
+    recover from the written files.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -1,4 +1,4 @@
-"""Plain-Python restatements of the decoding and rule semantics, used as test oracles.
+"""Plain-Python restatements of the decoding and rule semantics, used as independent expectations.
 
 They favour obviousness over speed and share no code with the library.
 """

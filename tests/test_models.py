@@ -11,7 +11,7 @@ from posturelab.sources.archive import read_calibration
 
 
 def _events_sql(folder, select):
-    from posturelab.oracle import compose
+    from posturelab.statements import compose
 
     con = duckdb.connect()
     con.execute(f"CREATE VIEW chair_messages AS SELECT * FROM '{folder}/chair_messages.parquet'")

@@ -5,7 +5,7 @@ import pytest
 
 from helpers import bag
 from posturelab import jobs
-from posturelab.oracle import ORACLE_SQL
+from posturelab.statements import STATEMENTS
 
 TABLES = ("chair_messages", "posture_history", "notification_log", "calibration_readings")
 
@@ -20,16 +20,16 @@ def duck_rows(folder, sql):
 # The dirty copy for every job; the cleaner small scale for the core chain.
 CORE = ("window_summary", "posture_events", "reject_invalid_readings", "default_missing_fields", "stream_batch_summary",
         "sitting_sessions", "reading_durations", "posture_alert_backfill", "rejection_report")
-CASES = [("odd", n) for n in sorted(ORACLE_SQL)] + [("sf0.001", n) for n in CORE]
+CASES = [("odd", n) for n in sorted(STATEMENTS)] + [("sf0.001", n) for n in CORE]
 
 
 @pytest.mark.parametrize("folder,name", CASES)
 def test_job_matches_statement(spark, data_root, folder, name):
     tables = f"{data_root}/{folder}"
-    expected = bag(duck_rows(tables, ORACLE_SQL[name]))
+    expected = bag(duck_rows(tables, STATEMENTS[name]))
     got = getattr(jobs, name)(spark, tables)
     assert bag(got.collect()) == expected
 
 
 def test_every_statement_has_a_job():
-    assert all(hasattr(jobs, name) for name in ORACLE_SQL)
+    assert all(hasattr(jobs, name) for name in STATEMENTS)
