@@ -90,9 +90,11 @@ def _next_point_time(points: DataFrame, chunk_ms: int = CHUNK_MS) -> DataFrame:
     """Adds ``next_time``: the user's next later reading time, or null for the last point.
 
     Points are ordered only inside (user, chunk); a chunk's last point takes the first
-    time of the user's next non-empty chunk, found over per-chunk summaries.
+    time of the user's next non-empty chunk, found over per-chunk summaries.  The
+    points feed both paths, so they are checkpointed once (they are already
+    aggregated, much smaller than the readings).
     """
-    chunked = points.withColumn("chunk", floor_to(F.col("time_ms"), chunk_ms))
+    chunked = materialize(points.withColumn("chunk", floor_to(F.col("time_ms"), chunk_ms)))
     in_chunk = Window.partitionBy("user_id", "chunk").orderBy("time_ms")
     with_lead = chunked.withColumn("next_in_chunk", F.lead("time_ms").over(in_chunk))
     firsts = chunked.groupBy("user_id", "chunk").agg(F.min("time_ms").alias("chunk_first"))
