@@ -15,6 +15,7 @@ from posturelab.config import DEFAULT_MQTT_TOPIC
 from posturelab.operators import alerts as A
 from posturelab.operators import calibration as C
 from posturelab.operators import events as E
+from posturelab.operators import habits as HB
 from posturelab.operators import history as H
 from posturelab.operators import learning as L
 from posturelab.operators import quality as Q
@@ -332,6 +333,14 @@ def time_in_posture(spark, tables_dir, gap_ms: int = 300_000):
     return S.time_in_posture(_events(spark, tables_dir), gap_ms)
 
 
+def user_weekly_scorecard(spark, tables_dir):
+    return HB.user_weekly_scorecard(_events(spark, tables_dir))
+
+
+def alert_follow_up(spark, tables_dir):
+    return HB.alert_follow_up(_summaries(spark, tables_dir))
+
+
 # ------------------------------------------------------------ stored tables
 
 

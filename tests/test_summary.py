@@ -75,3 +75,16 @@ def test_arrival_batches_keep_late_readings(spark):
     rows = W.arrival_batch_summary(E.event_core(df)).collect()
     assert len(rows) == 1
     assert (rows[0].start_time, rows[0].end_time) == (BASE_MS, BASE_MS + 600_000)
+
+
+def test_week_start_is_monday(spark):
+    from pyspark.sql import functions as F
+
+    from posturelab.operators.habits import week_start
+
+    import datetime
+
+    days = ["2026-03-02", "2026-03-08", "2026-03-09", "1970-01-01", "1969-12-29", "1969-12-28"]
+    ms = [int(datetime.datetime.fromisoformat(d).replace(tzinfo=datetime.timezone.utc).timestamp() * 1000) + 3_600_000 for d in days]
+    got = [r.w.isoformat() for r in spark.createDataFrame([(m,) for m in ms], "ms bigint").select(week_start(F.col("ms")).alias("w")).collect()]
+    assert got == ["2026-03-02", "2026-03-02", "2026-03-09", "1969-12-29", "1969-12-29", "1969-12-22"]
