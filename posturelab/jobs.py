@@ -89,7 +89,7 @@ def posture_events(spark, tables_dir):
 
 def posture_event_ingest(spark, tables_dir):
     result = I.posture_event_ingest(spark, _messages(spark, tables_dir), new_run_dir(spark, "ingest"))
-    return spark.read.parquet(result.events_path)
+    return src.read_events(spark, result.events_path).select(*I.EVENT_COLUMNS)
 
 
 # ------------------------------------------------------------ window summaries

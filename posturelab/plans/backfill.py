@@ -5,15 +5,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from posturelab.config import CHANNELS, DEFAULT_MQTT_TOPIC
-from posturelab.functions.rules import classify
+from posturelab.config import DEFAULT_MQTT_TOPIC
 from posturelab.operators.alerts import history_record, notification_record, outbox_rows
-from posturelab.operators.events import KEY, decode_messages
 from posturelab.operators.summary import window_summary
+from posturelab.plans.ingest import events_of, quarantine_of, stage_decoded_records
 from posturelab.sinks.tables import InsertOnceTable, KeyedTable
-from posturelab.sources.archive import HISTORY_SCHEMA, NOTIFICATION_SCHEMA, OUTBOX_SCHEMA, distinct_records
+from posturelab.sources.archive import HISTORY_SCHEMA, NOTIFICATION_SCHEMA, OUTBOX_SCHEMA
 
 HISTORY_KEY = ("user_id", "start_time")
 
@@ -62,13 +60,9 @@ def posture_alert_backfill(
     stage_decoded_records(messages).write.mode("overwrite").parquet(staged_path)
     staged = spark.read.parquet(staged_path)
 
-    staged.where(F.col("reason").isNotNull()).select(*KEY, "user_id", "value", "reason").write.mode(
-        "overwrite"
-    ).parquet(tables.quarantine_path)
+    quarantine_of(staged).write.mode("overwrite").parquet(tables.quarantine_path)
     summaries_path = f"{base}_summaries/run={run_id}"
-    window_summary(staged.where(F.col("reason").isNull()).select(
-        *KEY, F.coalesce("user_id", F.lit(1).cast("bigint")).alias("user_id"), "time_ms", "posture_id"
-    )).write.mode("overwrite").parquet(summaries_path)
+    window_summary(events_of(staged)).write.mode("overwrite").parquet(summaries_path)
     summaries = spark.read.parquet(summaries_path)
 
     tables.history.write(history_record(summaries), run_id)
@@ -76,20 +70,3 @@ def posture_alert_backfill(
     tables.notifications.append(notes, run_id)
     tables.outbox.append(outbox_rows(notes, mqtt_topic), run_id)
     return tables.history.read()
-
-
-def stage_decoded_records(messages: DataFrame) -> DataFrame:
-    """Each distinct record once, decoded: the classified reading, or the stored body and the reason.
-
-    Written once by the backfill, so the archive is parsed a single time for both the
-    quarantine and the summaries.  Bodies are kept only for rejected records.
-    """
-    decoded = decode_messages(messages).select(
-        *KEY,
-        "user_id",
-        "time_ms",
-        classify({c: F.col(c) for c in CHANNELS}).alias("posture_id"),
-        F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"),
-        "reason",
-    )
-    return distinct_records(decoded)

@@ -52,6 +52,20 @@ def read_messages(spark: SparkSession, path: str) -> DataFrame:
     return spread_small_input(spark.read.schema(MESSAGE_SCHEMA).parquet(path))
 
 
+EVENTS_SCHEMA = (
+    "topic STRING, kafka_partition INT, kafka_offset BIGINT, user_id BIGINT, chair_id BIGINT, time_ms BIGINT, "
+    "event_time TIMESTAMP, posture_id INT, grade STRING, recommendation STRING, arrival_ms BIGINT, event_date DATE"
+)
+
+
+def read_events(spark: SparkSession, path: str) -> DataFrame:
+    """A landed posture-events table: decoded, classified, each record once.
+
+    Accepted wherever an operator takes events, in place of parsing the archive.
+    """
+    return spark.read.schema(EVENTS_SCHEMA).parquet(path)
+
+
 def read_history(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(HISTORY_SCHEMA).parquet(path)
 

@@ -51,3 +51,20 @@ def test_backfill_twice_changes_nothing(spark, odd_dir, work_dir):
     assert bag(tables.notifications.read().collect()) == log
     assert bag(tables.outbox.read().collect()) == outbox
     assert len(outbox) == 2 * (len(log) - read_notifications(spark, f"{odd_dir}/notification_log.parquet").count())
+
+
+def test_landed_events_feed_the_reports(spark, odd_dir, work_dir):
+    from posturelab.operators import events as E
+    from posturelab.operators import sequences as S
+    from posturelab.operators import summary as W
+    from posturelab.operators.quality import late_arrival_report
+    from posturelab.sources.archive import read_events
+
+    m = read_messages(spark, f"{odd_dir}/chair_messages.parquet")
+    landed = read_events(spark, I.posture_event_ingest(spark, m, work_dir).events_path)
+    raw = E.event_core(m)
+    assert bag(W.window_summary(landed).collect()) == bag(W.window_summary(raw).collect())
+    assert bag(S.sitting_sessions(landed).collect()) == bag(S.sitting_sessions(raw).collect())
+    assert bag(late_arrival_report(landed).collect()) == bag(late_arrival_report(raw).collect())
+    plan = W.window_summary(landed)._jdf.queryExecution().executedPlan().toString()
+    assert "from_json" not in plan
