@@ -41,10 +41,12 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     """
     if df.isStreaming:
         return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # a session without a SparkContext (Spark Connect): keep the scan as it is
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def read_messages(spark: SparkSession, path: str) -> DataFrame:

@@ -21,15 +21,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     The folder is also made the context's checkpoint directory, for
     ``DataFrame.checkpoint``.
     """
-    sc = spark.sparkContext
-    root = sc.getConf().get(CHECKPOINT_CONF, None) or spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
+    try:
+        sc = spark.sparkContext
+    except Exception:  # a session without a SparkContext (Spark Connect)
+        sc = None
+    root = spark.conf.get(CHECKPOINT_CONF, None)
+    if not root and sc is not None:
+        root = sc.getConf().get(CHECKPOINT_CONF, None)
         current = sc.getCheckpointDir()
         # The context puts its checkpoints in a sub-folder of the configured one.
-        root = current.rstrip("/").rsplit("/", 1)[0] if current else None
+        if not root and current:
+            root = current.rstrip("/").rsplit("/", 1)[0]
     if not root:
         root = tempfile.mkdtemp(prefix="posturelab-")
-    if not sc.getCheckpointDir():
+    if sc is not None and not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
 
