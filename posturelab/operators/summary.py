@@ -115,16 +115,15 @@ def counts_preview(events: DataFrame, k: int = 10, window_ms: int = WINDOW_MS) -
     positions), so the top-k costs no window sort and no extra shuffle.
     """
     stats = window_stats(events, window_ms)
-    ids = F.array(*[F.lit(i) for i in sorted(POSTURE_IDS)])
-    pairs = F.arrays_zip(ids.alias("posture_id"), F.col("counts").alias("n"))
-    ranked = F.array_sort(
-        F.filter(pairs, lambda p: p["n"] > 0),
-        lambda a, b: F.when(a["n"] > b["n"], -1)
-        .when(a["n"] < b["n"], 1)
-        .when(a["posture_id"] < b["posture_id"], -1)
-        .when(a["posture_id"] > b["posture_id"], 1)
-        .otherwise(0),
+    ids = sorted(POSTURE_IDS)
+    # Entries (-n, id) for postures with readings; ascending order is n descending, then id.
+    entries = F.array(
+        *[
+            F.when(F.col("counts")[j] > 0, F.struct((-F.col("counts")[j]).alias("neg_n"), F.lit(i).alias("posture_id")))
+            for j, i in enumerate(ids)
+        ]
     )
+    ranked = F.sort_array(F.array_compact(entries))
     return (
         stats.select("user_id", "window_start_ms", F.posexplode(F.slice(ranked, 1, k)).alias("pos", "entry"))
         .select(
@@ -132,7 +131,7 @@ def counts_preview(events: DataFrame, k: int = 10, window_ms: int = WINDOW_MS) -
             "window_start_ms",
             (F.col("pos") + 1).cast("int").alias("rank"),
             F.col("entry.posture_id").cast("int").alias("posture_id"),
-            F.col("entry.n").alias("n"),
+            (-F.col("entry.neg_n")).alias("n"),
         )
     )
 
