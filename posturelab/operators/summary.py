@@ -114,7 +114,11 @@ def counts_preview(events: DataFrame, k: int = 10, window_ms: int = WINDOW_MS) -
     Ranks are taken inside each window's counter array (sorted, then exploded with
     positions), so the top-k costs no window sort and no extra shuffle.
     """
-    stats = window_stats(events, window_ms)
+    return preview_from_stats(window_stats(events, window_ms), k)
+
+
+def preview_from_stats(stats: DataFrame, k: int = 10, window_col: str = "window_start_ms") -> DataFrame:
+    """Top-``k`` rows (rank, posture_id, n) of each counter array of :func:`window_stats` rows."""
     ids = sorted(POSTURE_IDS)
     # Entries (-n, id) for postures with readings; ascending order is n descending, then id.
     entries = F.array(
@@ -125,10 +129,10 @@ def counts_preview(events: DataFrame, k: int = 10, window_ms: int = WINDOW_MS) -
     )
     ranked = F.sort_array(F.array_compact(entries))
     return (
-        stats.select("user_id", "window_start_ms", F.posexplode(F.slice(ranked, 1, k)).alias("pos", "entry"))
+        stats.select("user_id", window_col, F.posexplode(F.slice(ranked, 1, k)).alias("pos", "entry"))
         .select(
             "user_id",
-            "window_start_ms",
+            window_col,
             (F.col("pos") + 1).cast("int").alias("rank"),
             F.col("entry.posture_id").cast("int").alias("posture_id"),
             (-F.col("entry.neg_n")).alias("n"),

@@ -9,8 +9,11 @@ micro-batch converges).  Readers resolve the folders:
 * :class:`InsertOnceTable` keeps, per key, the row written first (a record already
   present is never added again, as an append-only log with unique ids).
 
-Readers resolve with one grouped aggregate per key, so the cost grows with the
-table, and the shuffle is keyed by the table key.
+Readers resolve with one grouped aggregate per key, and the shuffle is keyed by the
+table key.  A long-running stream writes one folder per micro-batch;
+:meth:`KeyedTable.compact` writes the resolved rows once as a ``snapshot=<id>``
+folder, and readers then read that snapshot plus only the later batch folders.
+Nothing is deleted: older folders stay as they are and are simply no longer read.
 """
 
 from __future__ import annotations
@@ -22,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 BATCH_COL = "batch"
+SNAPSHOT_PREFIX = "snapshot"
 SEED_BATCH = -1
 
 
@@ -29,12 +33,32 @@ def _batch_path(path: str, batch_id: int) -> str:
     return f"{path.rstrip('/')}/{BATCH_COL}={batch_id}"
 
 
-def _written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def _written(spark: SparkSession, path: str, schema: str, after: int | None = None) -> DataFrame:
     full_schema = f"{schema}, {BATCH_COL} BIGINT"
     try:
-        return spark.read.schema(full_schema).option("basePath", path).parquet(f"{path.rstrip('/')}/{BATCH_COL}=*")
+        rows = spark.read.schema(full_schema).option("basePath", path).parquet(f"{path.rstrip('/')}/{BATCH_COL}=*")
     except AnalysisException:
         return spark.createDataFrame([], full_schema)
+    # A filter on the partition column prunes the folders already in a snapshot.
+    return rows if after is None else rows.where(F.col(BATCH_COL) > F.lit(after))
+
+
+def _snapshot_ids(spark: SparkSession, path: str) -> list[int]:
+    """Ids of the complete snapshot folders under ``path`` (listed through Hadoop's file system)."""
+    try:
+        jvm = spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(path)
+        fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(root):
+            return []
+        ids = []
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if name.startswith(f"{SNAPSHOT_PREFIX}=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                ids.append(int(name.split("=", 1)[1]))
+        return sorted(ids)
+    except Exception:  # no JVM gateway (Spark Connect): read every batch folder
+        return []
 
 
 class KeyedTable:
@@ -57,13 +81,39 @@ class KeyedTable:
         self.write(rows, SEED_BATCH)
 
     def all_versions(self) -> DataFrame:
-        return _written(self.spark, self.path, self.schema)
+        """Every row still to resolve: the latest snapshot and the batches written after it."""
+        snapshots = _snapshot_ids(self.spark, self.path)
+        if not snapshots:
+            return _written(self.spark, self.path, self.schema)
+        last = snapshots[-1]
+        snapshot = self.spark.read.schema(f"{self.schema}, {BATCH_COL} BIGINT").parquet(
+            f"{self.path.rstrip('/')}/{SNAPSHOT_PREFIX}={last}"
+        )
+        return snapshot.unionByName(_written(self.spark, self.path, self.schema, after=last))
 
-    def read(self) -> DataFrame:
+    def _resolved(self) -> DataFrame:
         rank = F.struct(*[F.coalesce(F.col(c), F.lit(-(2**63)).cast("bigint")) for c in self.order], F.col(BATCH_COL))
-        value = F.struct(*[c for c in self.columns if c not in self.key])
+        value = F.struct(*[c for c in self.columns if c not in self.key], F.col(BATCH_COL))
         latest = self.all_versions().groupBy(*self.key).agg(F.max_by(value, rank).alias("_row"))
-        return latest.select(*[F.col(c) if c in self.key else F.col(f"_row.{c}").alias(c) for c in self.columns])
+        return latest.select(
+            *[F.col(c) if c in self.key else F.col(f"_row.{c}").alias(c) for c in self.columns],
+            F.col(f"_row.{BATCH_COL}").alias(BATCH_COL),
+        )
+
+    def read(self) -> DataFrame:
+        return self._resolved().select(*self.columns)
+
+    def compact(self) -> int | None:
+        """Writes the resolved rows, with the batch each came from, as a snapshot of every
+        batch written so far; returns the snapshot id (None when nothing is written)."""
+        top = self.all_versions().agg(F.max(BATCH_COL).alias("m")).first()["m"]
+        if top is None:
+            return None
+        snapshots = _snapshot_ids(self.spark, self.path)
+        if snapshots and snapshots[-1] >= top:
+            return snapshots[-1]  # nothing written since the last snapshot
+        self._resolved().write.mode("overwrite").parquet(f"{self.path.rstrip('/')}/{SNAPSHOT_PREFIX}={top}")
+        return int(top)
 
 
 class InsertOnceTable:

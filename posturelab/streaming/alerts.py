@@ -27,7 +27,7 @@ from posturelab.functions.records import history_columns, mqtt_payload, notifica
 from posturelab.functions.rules import classify, grade_of, is_alert, recommendation_of
 from posturelab.functions.timeutil import epoch_ms, floor_to, utc_date
 from posturelab.operators.events import KEY, accepted, decode_messages, rejected
-from posturelab.operators.summary import counts_from_stats, dominant_of, posture_histogram
+from posturelab.operators.summary import counts_from_stats, dominant_of, posture_histogram, preview_from_stats
 from posturelab.sinks.tables import KeyedTable
 from posturelab.sources.archive import HISTORY_SCHEMA, MESSAGE_SCHEMA, user_or_default
 
@@ -39,6 +39,7 @@ ALERT_SCHEMA = (
     "user_id BIGINT, batch_start_ms BIGINT, notification_id STRING, start_time BIGINT, end_time BIGINT, "
     "grade STRING, posture_id STRING, recommendation STRING"
 )
+PREVIEW_SCHEMA = "user_id BIGINT, batch_start_ms BIGINT, rank INT, posture_id INT, n BIGINT"
 OUTBOX_ROW_SCHEMA = (
     "user_id BIGINT, batch_start_ms BIGINT, channel STRING, notification_id STRING, topic STRING, payload STRING"
 )
@@ -144,6 +145,7 @@ class AlertStreamTables:
     quarantine_path: str
     checkpoint_dir: str
     stored_history: KeyedTable
+    preview: KeyedTable
 
 
 def alert_stream_tables(spark: SparkSession, out_dir: str) -> AlertStreamTables:
@@ -155,10 +157,11 @@ def alert_stream_tables(spark: SparkSession, out_dir: str) -> AlertStreamTables:
         f"{base}/quarantine",
         f"{base}/_checkpoints",
         KeyedTable(spark, f"{base}/stored_history", HISTORY_SCHEMA, ("user_id", "start_time")),
+        KeyedTable(spark, f"{base}/counts_preview", PREVIEW_SCHEMA, BATCH_KEY + ("rank",)),
     )
 
 
-def _fan_out(tables: AlertStreamTables, mqtt_topic: str, title: str):
+def _fan_out(tables: AlertStreamTables, mqtt_topic: str, title: str, preview_k: int | None = None):
     def write(stats: DataFrame, batch_id: int) -> None:
         summaries = stats.select(*BATCH_KEY, "start_time", "end_time", "counts", "events", *_labels())
         summaries.persist()
@@ -187,6 +190,9 @@ def _fan_out(tables: AlertStreamTables, mqtt_topic: str, title: str):
                 F.when(F.col("notification_id").isNotNull(), mqtt_payload(F.col("recommendation"), title)).alias("payload"),
             )
             tables.outbox.write(push.unionByName(mqtt), batch_id)
+            if preview_k:
+                # The operator's console: top posture counts of every batch updated now.
+                tables.preview.write(preview_from_stats(summaries, preview_k, "batch_start_ms"), batch_id)
         finally:
             summaries.unpersist()
 
@@ -208,13 +214,14 @@ def run_alert_stream(
     arrival_delay: str | None = None,
     processing_time: str | None = None,
     quarantine: bool = True,
+    preview_k: int | None = None,
 ):
     """Starts the alert job (and the quarantine stream); with no ``processing_time`` it
     processes what is available, then stops.  Returns the started queries."""
     state = arrival_batch_state(stream_events(messages, dedupe_records), arrival_delay=arrival_delay)
     writer = (
         state.writeStream.outputMode("update")
-        .foreachBatch(_fan_out(tables, mqtt_topic, title))
+        .foreachBatch(_fan_out(tables, mqtt_topic, title, preview_k))
         .option("checkpointLocation", f"{tables.checkpoint_dir}/summaries")
     )
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
@@ -228,6 +235,16 @@ def run_alert_stream(
     return queries
 
 
+def compact_tables(tables: AlertStreamTables) -> None:
+    """Snapshots every output table, so readers stop re-reading old micro-batch folders.
+
+    Safe to run beside the stream: a snapshot covers the batches written when it starts,
+    and later batches are read on top of it.
+    """
+    for table in (tables.summaries, tables.alerts, tables.outbox, tables.preview):
+        table.compact()
+
+
 # ---------------------------------------------------------------- resolved views
 
 
@@ -246,6 +263,15 @@ def batch_posture_counts(tables: AlertStreamTables) -> DataFrame:
     return counts_from_stats(current_summaries(tables), window_col="batch_start_ms")
 
 
+def counts_preview(tables: AlertStreamTables) -> DataFrame:
+    """Top posture counts of every (user, arrival batch), as last written (needs ``preview_k``).
+
+    Counts of a batch only grow, so a later write of a batch has at least as many
+    ranks as an earlier one and replaces every one of them.
+    """
+    return tables.preview.read()
+
+
 def notification_log(tables: AlertStreamTables) -> DataFrame:
     """Alerts of the latest summaries: notification_id, batch start and the history columns."""
     return (

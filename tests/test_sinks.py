@@ -68,3 +68,20 @@ def test_landed_events_feed_the_reports(spark, odd_dir, work_dir):
     assert bag(late_arrival_report(landed).collect()) == bag(late_arrival_report(raw).collect())
     plan = W.window_summary(landed)._jdf.queryExecution().executedPlan().toString()
     assert "from_json" not in plan
+
+
+def test_keyed_table_compaction_keeps_the_result(spark, work_dir):
+    t = KeyedTable(spark, f"{work_dir}/keyed", SCHEMA, ["k"], order=["o"])
+    t.write(spark.createDataFrame([(1, "a", 5), (2, "a", 1)], SCHEMA), 0)
+    t.write(spark.createDataFrame([(1, "b", 6)], SCHEMA), 1)
+    before = {tuple(r) for r in t.read().collect()}
+    assert t.compact() == 1
+    assert {tuple(r) for r in t.read().collect()} == before
+    t.write(spark.createDataFrame([(2, "c", 0), (3, "c", 1)], SCHEMA), 2)
+    # A lower order value does not replace a row, even after compaction.
+    assert {tuple(r) for r in t.read().collect()} == {(1, "b", 6), (2, "a", 1), (3, "c", 1)}
+    assert t.compact() == 2
+    assert {tuple(r) for r in t.read().collect()} == {(1, "b", 6), (2, "a", 1), (3, "c", 1)}
+    plan = t.all_versions()._jdf.queryExecution().executedPlan().toString()
+    assert "snapshot=2" in plan
+    assert t.compact() == 2  # nothing new: the snapshot stays

@@ -77,3 +77,14 @@ def test_late_reading_stream_matches_batch_rule(spark, small_dir, work_dir):
     T.run_late_reading_stream(T.message_stream(spark, small_dir, glob="chair_messages.parquet"),
                               f"{work_dir}/late", f"{work_dir}/ckpt").awaitTermination()
     assert bag(spark.read.parquet(f"{work_dir}/late").collect()) == bag(late_readings(E.event_core(m)).collect())
+
+
+def test_stream_counts_preview(spark, small_dir, work_dir):
+    m = read_messages(spark, f"{small_dir}/chair_messages.parquet")
+    tables = T.alert_stream_tables(spark, f"{work_dir}/job")
+    T.run_alert_stream(spark, T.message_stream(spark, small_dir, glob="chair_messages.parquet"), tables,
+                       quarantine=False, preview_k=3)
+    stats = W.arrival_batch_stats(E.event_core(m))
+    expected = W.preview_from_stats(stats, 3, "batch_start_ms")
+    assert bag(T.counts_preview(tables).collect()) == bag(expected.collect())
+    assert T.counts_preview(tables).where("rank > 3").count() == 0
