@@ -37,13 +37,6 @@ def classify(
     return (expr.otherwise(F.lit(fallback)) if expr is not None else F.lit(fallback)).cast("int")
 
 
-def channel_columns(prefix: str = "") -> dict[str, Column]:
-    """Channel name -> column, for frames whose columns carry the field names."""
-    from posturelab.config import CHANNELS
-
-    return {c: F.col(prefix + c) for c in CHANNELS}
-
-
 def _lookup(posture_id: Column, attr: str, catalogue: Sequence[Posture]) -> Column:
     expr = None
     for p in catalogue:

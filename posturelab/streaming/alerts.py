@@ -400,9 +400,3 @@ def run_sitting_session_stream(messages: DataFrame, out_path: str, checkpoint_di
     writer = rows.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
     return writer.start(out_path)
-
-
-def await_all(queries) -> None:
-    for q in queries if isinstance(queries, (list, tuple)) else [queries]:
-        q.awaitTermination()
-

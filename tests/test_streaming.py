@@ -38,6 +38,10 @@ def test_restarts_deliver_each_alert_once(spark, small_dir, work_dir):
     log = T.notification_log(tables)
     assert bag(log.select(*expected.columns).collect()) == bag(expected.collect())
     assert T.outbox(tables).count() == 2 * log.count()
+    summaries = bag(T.batch_summaries(tables).collect())
+    T.compact_tables(tables)
+    assert bag(T.batch_summaries(tables).collect()) == summaries
+    assert bag(T.notification_log(tables).select(*expected.columns).collect()) == bag(expected.collect())
 
 
 def test_window_stream_emits_closed_windows_and_drops_late(spark, work_dir):
