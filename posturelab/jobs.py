@@ -291,26 +291,11 @@ def daily_posture_mix(spark, tables_dir):
 
 
 def daily_window_outcomes(spark, tables_dir):
-    from posturelab.functions.timeutil import utc_date
-    from posturelab.functions.rules import is_alert
-
-    s = _summaries(spark, tables_dir)
-    return s.groupBy("user_id", utc_date(F.col("window_start_ms")).alias("day")).agg(
-        F.count(F.lit(1)).alias("windows"),
-        F.count_if(F.col("grade").isin("Good", "Very Good")).alias("good"),
-        F.count_if(is_alert(F.col("grade"))).alias("alerts"),
-        F.count_if(F.col("grade") == F.lit("Not Sitting")).alias("not_sitting"),
-    )
+    return HB.daily_window_outcomes(_summaries(spark, tables_dir))
 
 
 def alert_rate_by_hour(spark, tables_dir):
-    from posturelab.functions.timeutil import utc_hour
-    from posturelab.functions.rules import is_alert
-
-    s = _summaries(spark, tables_dir)
-    return s.groupBy(utc_hour(F.col("window_start_ms")).alias("hour")).agg(
-        F.count(F.lit(1)).alias("windows"), F.count_if(is_alert(F.col("grade"))).alias("alerts")
-    ).withColumn("alert_share", F.col("alerts") / F.col("windows"))
+    return HB.alert_rate_by_hour(_summaries(spark, tables_dir))
 
 
 def bad_window_streaks(spark, tables_dir):

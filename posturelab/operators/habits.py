@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from posturelab.config import POSTURE_IDS, WINDOW_MS
 from posturelab.functions.rules import grade_of, is_alert
-from posturelab.functions.timeutil import MS_PER_DAY, floor_div
+from posturelab.functions.timeutil import MS_PER_DAY, floor_div, utc_date, utc_hour
 from posturelab.operators.summary import dominant_of, window_stats
 
 GOOD_GRADES = ("Good", "Very Good")
@@ -80,3 +80,22 @@ def alert_follow_up(summaries: DataFrame) -> DataFrame:
             F.try_subtract(F.col("recovered_ms"), F.col("window_start_ms")).alias("wait_ms"),
         )
     )
+
+
+def daily_window_outcomes(summaries: DataFrame) -> DataFrame:
+    """Per user and UTC day of the window: windows, and how many ended good, alerting or empty-seat."""
+    return summaries.groupBy("user_id", utc_date(F.col("window_start_ms")).alias("day")).agg(
+        F.count(F.lit(1)).alias("windows"),
+        F.count_if(F.col("grade").isin(*GOOD_GRADES)).alias("good"),
+        F.count_if(is_alert(F.col("grade"))).alias("alerts"),
+        F.count_if(F.col("grade") == F.lit("Not Sitting")).alias("not_sitting"),
+    )
+
+
+def alert_rate_by_hour(summaries: DataFrame) -> DataFrame:
+    """Per UTC hour of day, over all users: windows, alerting windows and their share."""
+    return (
+        summaries.groupBy(utc_hour(F.col("window_start_ms")).alias("hour"))
+        .agg(F.count(F.lit(1)).alias("windows"), F.count_if(is_alert(F.col("grade"))).alias("alerts"))
+        .withColumn("alert_share", F.col("alerts") / F.col("windows"))
+    )
