@@ -81,7 +81,10 @@ def test_threshold_fit_and_clusters_run_on_all_rows(spark, data_root):
     tables = f"{data_root}/odd"
     fit = jobs.user_threshold_calibration(spark, tables).collect()
     labelled = read_calibration(spark, f"{tables}/calibration_readings.parquet").where("instructed_posture IS NOT NULL").count()
-    assert sum(r.labelled for r in fit) == labelled
+    assert sum(r.train_rows + r.holdout_rows for r in fit) == labelled
+    for r in fit:
+        assert 0.7 <= r.pressure_scale <= 1.3 and 0.6 <= r.distance_scale <= 1.4 and -15 <= r.angle_offset <= 15
+        assert r.thresholds["angle"] == [120 + r.angle_offset]
     clusters = jobs.reading_clusters(spark, tables).collect()
     readings = jobs.decode_readings(spark, tables).count()
     assert sum(r.size for r in clusters) == readings + labelled
