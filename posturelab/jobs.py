@@ -175,7 +175,12 @@ def posture_alert_backfill(spark, tables_dir):
 
 
 def _archive_stream(spark, tables_dir):
-    return T.message_stream(spark, tables_dir, glob="chair_messages.parquet")
+    # One archive file replayed: spread each micro-batch over the cores before decoding.
+    try:
+        cores = spark.sparkContext.defaultParallelism
+    except Exception:  # a session without a SparkContext (Spark Connect)
+        cores = None
+    return T.message_stream(spark, tables_dir, glob="chair_messages.parquet", min_partitions=cores)
 
 
 def _run_alert_stream(spark, tables_dir, **kwargs) -> T.AlertStreamTables:

@@ -50,14 +50,20 @@ BATCH_KEY = ("user_id", "batch_start_ms")
 
 
 def message_stream(spark: SparkSession, source_dir: str, glob: str | None = None,
-                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Replay of archive files as a stream, with the declared message schema."""
+                   max_files_per_trigger: int | None = None, min_partitions: int | None = None) -> DataFrame:
+    """Replay of archive files as a stream, with the declared message schema.
+
+    ``min_partitions`` spreads each micro-batch round-robin over that many tasks
+    before decoding, for replays of a few large files (Parquet splits only at row
+    groups).  Leave it unset when the files already give enough splits.
+    """
     reader = spark.readStream.schema(MESSAGE_SCHEMA).format("parquet")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(source_dir)
+    stream = reader.load(source_dir)
+    return stream.repartition(min_partitions) if min_partitions else stream
 
 
 def kafka_message_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
@@ -66,7 +72,9 @@ def kafka_message_stream(spark: SparkSession, bootstrap_servers: str, topic: str
     """The live topic as a stream with the archive's columns.
 
     Needs the Spark Kafka connector on the classpath.  The gateway's user and chair
-    ids travel as the record headers ``user_id`` and ``chair_id``.
+    ids travel as the record headers ``user_id`` and ``chair_id``.  To decode on more
+    tasks than the topic has partitions, pass ``{"minPartitions": "<n>"}`` in
+    ``options``.
     """
     reader = (
         spark.readStream.format("kafka")
