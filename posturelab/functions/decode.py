@@ -28,7 +28,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from posturelab.config import CHANNELS, READING_FIELDS
+from posturelab.config import READING_FIELDS
 
 MALFORMED = "malformed"
 UNKNOWN_FIELD = "unknown_field"

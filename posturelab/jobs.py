@@ -9,7 +9,6 @@ return what they wrote, read back as a DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from posturelab.config import DEFAULT_MQTT_TOPIC
 from posturelab.operators import alerts as A
