@@ -9,4 +9,4 @@ function built from Spark SQL expressions, so the same code runs on stored table
 and on Structured Streaming sources.
 """
 
-__all__ = ["config"]
+__version__ = "0.1.0"

@@ -1,0 +1 @@
+"""DataFrame operators: events, summaries, alerts, reports, sequences, stored tables, calibration, models."""

@@ -1,0 +1 @@
+"""Idempotent table sinks on plain Parquet folders."""

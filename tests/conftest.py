@@ -1,3 +1,4 @@
+"""Shared test session and table folders (from TEST_DATA_DIR)."""
 import os
 import sys
 import tempfile
