@@ -108,11 +108,13 @@ def kafka_message_stream(spark: SparkSession, bootstrap_servers: str, topic: str
 # ---------------------------------------------------------------- stream transforms
 
 
-def stream_events(messages: DataFrame, dedupe_records: bool = True) -> DataFrame:
+def stream_events(messages: DataFrame, dedupe_records: bool = True, arrival_delay: str | None = None) -> DataFrame:
     """Narrow accepted events of a message stream (each record once when ``dedupe_records``).
 
     Broker records arrive once; archive replays may repeat a record, which the
-    streaming de-duplication removes (it keeps one state entry per record id).
+    streaming de-duplication removes.  Without ``arrival_delay`` it keeps one state
+    entry per record id for good.  With it, the stream gets a watermark on arrival
+    time and copies are removed within that delay only, so the state stays bounded.
     """
     rows = accepted(decode_messages(messages)).select(
         *KEY,
@@ -122,18 +124,20 @@ def stream_events(messages: DataFrame, dedupe_records: bool = True) -> DataFrame
         epoch_ms(F.col("kafka_ts")).alias("arrival_ms"),
         "kafka_ts",
     )
+    if arrival_delay:
+        rows = rows.withWatermark("kafka_ts", arrival_delay)
+        return rows.dropDuplicatesWithinWatermark(list(KEY)) if dedupe_records else rows
     return rows.dropDuplicates(list(KEY)) if dedupe_records else rows
 
 
-def arrival_batch_state(events: DataFrame, batch_ms: int = WINDOW_MS, arrival_delay: str | None = None) -> DataFrame:
+def arrival_batch_state(events: DataFrame, batch_ms: int = WINDOW_MS) -> DataFrame:
     """Streaming aggregate per (user, arrival batch): counters, first and last reading time.
 
-    ``arrival_delay`` bounds the state with a watermark on arrival time; records of a
-    batch arriving later than that are then dropped.  Without it the result does not
-    depend on how the input is cut or ordered.
+    When :func:`stream_events` set a watermark on arrival time, the state of batches
+    older than the delay is dropped, and later records of such a batch are dropped
+    too.  Without a watermark the result does not depend on how the input is cut or
+    ordered.
     """
-    if arrival_delay:
-        events = events.withWatermark("kafka_ts", arrival_delay)
     return events.groupBy("user_id", floor_to(F.col("arrival_ms"), batch_ms).alias("batch_start_ms")).agg(
         posture_histogram(F.col("posture_id")).alias("counts"),
         F.min("time_ms").alias("start_time"),
@@ -226,7 +230,7 @@ def run_alert_stream(
 ):
     """Starts the alert job (and the quarantine stream); with no ``processing_time`` it
     processes what is available, then stops.  Returns the started queries."""
-    state = arrival_batch_state(stream_events(messages, dedupe_records), arrival_delay=arrival_delay)
+    state = arrival_batch_state(stream_events(messages, dedupe_records, arrival_delay))
     writer = (
         state.writeStream.outputMode("update")
         .foreachBatch(_fan_out(tables, mqtt_topic, title, preview_k))

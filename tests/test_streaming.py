@@ -92,3 +92,14 @@ def test_stream_counts_preview(spark, small_dir, work_dir):
     expected = W.preview_from_stats(stats, 3, "batch_start_ms")
     assert bag(T.counts_preview(tables).collect()) == bag(expected.collect())
     assert T.counts_preview(tables).where("rank > 3").count() == 0
+
+
+def test_bounded_state_mode_gives_the_same_summaries_in_order(spark, small_dir, work_dir):
+    # Records replayed in arrival order: a watermark on arrival loses nothing.
+    m = read_messages(spark, f"{small_dir}/chair_messages.parquet")
+    m.orderBy("kafka_ts").coalesce(1).write.parquet(f"{work_dir}/source")
+    tables = T.alert_stream_tables(spark, f"{work_dir}/job")
+    T.run_alert_stream(spark, T.message_stream(spark, f"{work_dir}/source"), tables, quarantine=False,
+                       arrival_delay="10 minutes")
+    expected = W.arrival_batch_summary(E.event_core(m))
+    assert bag(T.batch_summaries(tables).collect()) == bag(expected.collect())
