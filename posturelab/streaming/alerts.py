@@ -138,12 +138,18 @@ def arrival_batch_state(events: DataFrame, batch_ms: int = WINDOW_MS) -> DataFra
     too.  Without a watermark the result does not depend on how the input is cut or
     ordered.
     """
-    return events.groupBy("user_id", floor_to(F.col("arrival_ms"), batch_ms).alias("batch_start_ms")).agg(
+    # A tumbling window over the arrival instant starts at the arrival time rounded
+    # down to the batch length; grouping by it lets the watermark evict old batches.
+    batch = F.window("kafka_ts", f"{batch_ms} milliseconds")
+    stats = events.groupBy("user_id", batch.alias("batch")).agg(
         posture_histogram(F.col("posture_id")).alias("counts"),
         F.min("time_ms").alias("start_time"),
         F.max("time_ms").alias("end_time"),
         F.count(F.lit(1)).alias("events"),
     )
+    return stats.select(
+        "user_id", epoch_ms(F.col("batch.start")).alias("batch_start_ms"), "counts", "start_time", "end_time", "events"
+    )
 
 
 # ---------------------------------------------------------------- the alert job
