@@ -246,7 +246,7 @@ def run_alert_stream(
     queries = [writer.start()]
     if quarantine:
         queries.append(run_rejection_stream(messages, tables.quarantine_path, f"{tables.checkpoint_dir}/quarantine",
-                                            dedupe_records, processing_time))
+                                            dedupe_records, processing_time, arrival_delay))
     if not processing_time:
         for q in queries:
             q.awaitTermination()
@@ -341,13 +341,16 @@ def alert_counts_daily(tables: AlertStreamTables) -> DataFrame:
 
 
 def run_rejection_stream(messages: DataFrame, out_path: str, checkpoint_dir: str, dedupe_records: bool = True,
-                         processing_time: str | None = None):
+                         processing_time: str | None = None, arrival_delay: str | None = None):
     """Quarantine stream: rejected records with their reason, appended to a Parquet table.
 
     The file sink commits each micro-batch exactly once through its own log.
+    ``arrival_delay`` bounds the de-duplication state as in :func:`stream_events`.
     """
     rows = rejected(decode_messages(messages)).select(*KEY, "kafka_ts", "user_id", "value", "reason")
-    if dedupe_records:
+    if dedupe_records and arrival_delay:
+        rows = rows.withWatermark("kafka_ts", arrival_delay).dropDuplicatesWithinWatermark(list(KEY))
+    elif dedupe_records:
         rows = rows.dropDuplicates(list(KEY))
     writer = rows.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
@@ -355,9 +358,10 @@ def run_rejection_stream(messages: DataFrame, out_path: str, checkpoint_dir: str
 
 
 def run_late_reading_stream(messages: DataFrame, out_path: str, checkpoint_dir: str, window_ms: int = WINDOW_MS,
-                            delay_ms: int = WINDOW_MS, dedupe_records: bool = True, processing_time: str | None = None):
+                            delay_ms: int = WINDOW_MS, dedupe_records: bool = True, processing_time: str | None = None,
+                            arrival_delay: str | None = None):
     """Readings arriving after their reading-time window closed under ``delay_ms``, as a stream."""
-    events = stream_events(messages, dedupe_records)
+    events = stream_events(messages, dedupe_records, arrival_delay)
     late = F.col("arrival_ms") >= F.try_add(floor_to(F.col("time_ms"), window_ms), F.lit(window_ms + delay_ms).cast("bigint"))
     rows = events.where(late).select(
         *KEY, "user_id", "time_ms", "arrival_ms", F.try_subtract(F.col("arrival_ms"), F.col("time_ms")).alias("lag_ms")
