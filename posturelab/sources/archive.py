@@ -33,11 +33,13 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def spread_small_input(df: DataFrame) -> DataFrame:
-    """Round-robin repartition of a batch scan that yields fewer splits than there are cores.
+    """Round-robin repartition of a batch scan that yields at most half as many splits as cores.
 
     Parquet splits at row groups, so a small archive of a few row groups would decode
-    on a few cores only.  A large archive has far more splits than cores and is left
-    untouched, so no shuffle of raw messages happens at scale.
+    on a few cores only; spreading it first costs one small shuffle.  A large archive
+    has far more splits than cores and is left untouched, so no shuffle of raw
+    messages happens at scale, and a moderately split one is not reshuffled for a
+    small gain.
     """
     if df.isStreaming:
         return df
@@ -46,7 +48,7 @@ def spread_small_input(df: DataFrame) -> DataFrame:
         splits = df.rdd.getNumPartitions()
     except Exception:  # a session without a SparkContext (Spark Connect): keep the scan as it is
         return df
-    return df.repartition(cores) if splits < cores else df
+    return df.repartition(cores) if 2 * splits <= cores else df
 
 
 def read_messages(spark: SparkSession, path: str) -> DataFrame:
