@@ -17,7 +17,7 @@ def reading(posture_template: dict, time_ms: int) -> str:
     return json.dumps({**posture_template, "time": time_ms}, separators=(",", ":"))
 
 
-# Channel values that the rules classify as each posture id (no id 6: it is unreachable).
+# Made-up channel values that the rules classify as each posture id (no id 6: it is unreachable).
 TEMPLATES = {
     1: dict(pressure_one=800, pressure_two=800, pressure_three=800, pressure_four=800, distance_one=20, distance_two=20, angle=100),
     2: dict(pressure_one=1010, pressure_two=1010, pressure_three=1010, pressure_four=1010, distance_one=5, distance_two=5, angle=100),

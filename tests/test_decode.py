@@ -8,7 +8,8 @@ from helpers import messages
 from posturelab.operators import events as E
 from posturelab.sources.archive import read_messages
 
-# Bodies and the expected angle (an int) or rejection reason (a str).
+# Made-up message bodies for the test, many deliberately corrupted, with the expected angle
+# (an int) or rejection reason (a str).
 CASES = [
     ('{"angle":1,"time":5}', 1),
     ("{}", 0),

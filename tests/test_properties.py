@@ -11,6 +11,7 @@ from posturelab.operators import alerts as A
 from posturelab.operators import events as E
 from posturelab.operators import summary as W
 
+# Generated, made-up message bodies: valid, corrupted and truncated variants.
 NAMES = B.FIELDS + ["Angle", "x", "pressure_five", ""]
 scalars = st.one_of(
     st.none(),
