@@ -29,7 +29,7 @@ from posturelab.functions.timeutil import epoch_ms, floor_to, utc_date
 from posturelab.operators.events import KEY, accepted, decode_messages, rejected
 from posturelab.operators.summary import counts_from_stats, dominant_of, posture_histogram, preview_from_stats
 from posturelab.sinks.tables import KeyedTable
-from posturelab.sources.archive import HISTORY_SCHEMA, MESSAGE_SCHEMA, user_or_default
+from posturelab.sources.archive import MESSAGE_SCHEMA, user_or_default
 
 SUMMARY_SCHEMA = (
     "user_id BIGINT, batch_start_ms BIGINT, start_time BIGINT, end_time BIGINT, posture_id INT, "
@@ -162,7 +162,6 @@ class AlertStreamTables:
     outbox: KeyedTable
     quarantine_path: str
     checkpoint_dir: str
-    stored_history: KeyedTable
     preview: KeyedTable
 
 
@@ -174,7 +173,6 @@ def alert_stream_tables(spark: SparkSession, out_dir: str) -> AlertStreamTables:
         KeyedTable(spark, f"{base}/outbox", OUTBOX_ROW_SCHEMA, BATCH_KEY + ("channel",)),
         f"{base}/quarantine",
         f"{base}/_checkpoints",
-        KeyedTable(spark, f"{base}/stored_history", HISTORY_SCHEMA, ("user_id", "start_time")),
         KeyedTable(spark, f"{base}/counts_preview", PREVIEW_SCHEMA, BATCH_KEY + ("rank",)),
     )
 
