@@ -278,6 +278,10 @@ def device_identity_conflicts(spark, tables_dir):
     return Q.device_identity_conflicts(_messages(spark, tables_dir))
 
 
+def chair_sharing_report(spark, tables_dir):
+    return Q.chair_sharing_report(_messages(spark, tables_dir))
+
+
 def channel_daily_profile(spark, tables_dir):
     return Q.channel_daily_profile(_messages(spark, tables_dir))
 

@@ -158,3 +158,29 @@ def daily_posture_mix(events: DataFrame) -> DataFrame:
         .where(F.col("n") > 0)
         .select("user_id", "day", F.col("posture_id").cast("int"), "n", (F.col("n") / F.col("events")).alias("share"))
     )
+
+
+def chair_sharing_report(messages: DataFrame) -> DataFrame:
+    """Chairs whose records carry two or more users: users, records, first and last arrival.
+
+    Shared chairs mix several bodies in one chair's readings, which matters for per-user
+    calibration.  Records with no chair or no user are left out.
+    """
+    records = distinct_records(
+        messages.where(F.col("chair_id").isNotNull() & F.col("user_id").isNotNull()).select(
+            *KEY, "chair_id", "user_id", "kafka_ts"
+        )
+    )
+    per_user = records.groupBy("chair_id", "user_id").agg(
+        F.count(F.lit(1)).alias("n"), F.min("kafka_ts").alias("first"), F.max("kafka_ts").alias("last")
+    )
+    return (
+        per_user.groupBy("chair_id")
+        .agg(
+            F.count(F.lit(1)).alias("users"),
+            F.sum("n").alias("records"),
+            F.min("first").alias("first_arrival"),
+            F.max("last").alias("last_arrival"),
+        )
+        .where(F.col("users") >= 2)
+    )
