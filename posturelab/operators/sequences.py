@@ -22,7 +22,7 @@ from posturelab.functions.rules import is_alert
 from posturelab.functions.timeutil import floor_div, floor_to
 from posturelab.operators.events import KEY
 from posturelab.operators.summary import dominant_of
-from posturelab.workspace import materialize
+from posturelab.workspace import stage
 
 # Time length of the groups inside which readings are ordered.
 CHUNK_MS = 3_600_000
@@ -94,7 +94,7 @@ def _next_point_time(points: DataFrame, chunk_ms: int = CHUNK_MS) -> DataFrame:
     points feed both paths, so they are checkpointed once (they are already
     aggregated, much smaller than the readings).
     """
-    chunked = materialize(points.withColumn("chunk", floor_to(F.col("time_ms"), chunk_ms)))
+    chunked = stage(points.withColumn("chunk", floor_to(F.col("time_ms"), chunk_ms)), "points")
     in_chunk = Window.partitionBy("user_id", "chunk").orderBy("time_ms")
     with_lead = chunked.withColumn("next_in_chunk", F.lead("time_ms").over(in_chunk))
     firsts = chunked.groupBy("user_id", "chunk").agg(F.min("time_ms").alias("chunk_first"))
@@ -116,7 +116,7 @@ def reading_durations(events: DataFrame, chunk_ms: int = CHUNK_MS) -> DataFrame:
     they are checkpointed to the session's checkpoint folder once instead of
     decoding the archive twice.
     """
-    events = materialize(events.select(*KEY, "user_id", "time_ms", "posture_id"))
+    events = stage(events.select(*KEY, "user_id", "time_ms", "posture_id"), "events")
     points = _next_point_time(_points(events), chunk_ms).select(
         "user_id", "time_ms", "next_time", F.struct(*[F.col(f"last.{k}") for k in KEY]).alias("last_key")
     )
