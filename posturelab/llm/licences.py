@@ -9,8 +9,11 @@ family, word for word.  All steps are DataFrame operations that run in the JVM.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,7 +45,9 @@ NOTICES = [
     ("proprietary", "All rights reserved. No part of this publication may be reproduced, distributed, or transmitted in any form without prior written permission."),
 ]
 FAMILIES = ("unknown", *sorted({family for family, _ in NOTICES}))
-FEATURES = 1 << 14
+FEATURES = 1 << 13
+#: Words of the notices that any text may hold.
+COMMON = frozenset("a and any are as by can code copy except following for form free in is it may no not of or part person prior that the this to under use with without written you".split())
 
 
 def _words(paragraph: Column) -> Column:
@@ -95,9 +100,27 @@ def fit(docs: DataFrame, sample: int = 500) -> LogisticRegressionModel:
     rows = stage(_featured(known.union(unknown).union(plain)).select((F.col("place") - 1).alias("label"), "features"), "paragraphs")
     counts = rows.groupBy("label").count()
     # Every class weighs the same in all, however many paragraphs it has.
-    weighed = rows.join(F.broadcast(counts), "label").withColumn("weight", 1 / F.col("count")).repartition(4).cache()
-    learner = LogisticRegression(weightCol="weight", regParam=2e-4, elasticNetParam=0.5, maxIter=30, family="multinomial", standardization=False)
-    return learner.fit(weighed)
+    weighed = rows.join(F.broadcast(counts), "label").withColumn("weight", 1 / F.col("count")).repartition(2).cache()
+    learner = LogisticRegression(weightCol="weight", regParam=2e-4, elasticNetParam=0.5, maxIter=25, family="multinomial", standardization=False)
+    model = learner.fit(weighed)
+    weighed.unpersist()
+    return model
+
+
+def anchors(matching: float) -> list[str]:
+    """Words of which every paragraph holds at least one that matches a notice by the share ``matching``.
+
+    A word that a paragraph lacks costs the match itself and at least half a word pair.  So only a certain
+    number of a notice's words can be missing, and of any one more at least one is there.  Long words that
+    are not common are taken, as few other paragraphs hold them.
+    """
+    out = set()
+    for _, notice in NOTICES:
+        words = re.findall(r"[^\W_]+(?:[.+-][^\W_]+)*", notice.lower())
+        grams = len(set(words)) + len(set(zip(words, words[1:])))
+        missing = int((1 - matching) * grams / 1.5)
+        out.update(sorted(set(words), key=lambda w: (w in COMMON, -len(w), w))[: missing + 1])
+    return sorted(out)
 
 
 def scan(docs: DataFrame, model: LogisticRegressionModel, sure: float = 0.6, matching: float = 0.6) -> DataFrame:
@@ -107,10 +130,9 @@ def scan(docs: DataFrame, model: LogisticRegressionModel, sure: float = 0.6, mat
     paragraphs with a probability of at least ``sure`` and a match of at least ``matching`` are returned.  Null
     and empty texts have no paragraphs.
     """
-    from pyspark.ml.functions import vector_to_array
-
     names = F.array(*map(F.lit, FAMILIES))
-    scored = model.transform(_featured(paragraphs(docs))).where("prediction > 0")
+    possible = paragraphs(docs).where(F.arrays_overlap("words", F.array(*map(F.lit, anchors(matching)))))
+    scored = model.transform(_featured(possible)).where("prediction > 0")
     likely = scored.select(
         "doc_id", "paragraph", "grams",
         F.element_at(names, F.col("prediction").cast("int") + 1).alias("family"),
