@@ -123,7 +123,7 @@ def anchors(matching: float) -> list[str]:
     return sorted(out)
 
 
-def scan(docs: DataFrame, model: LogisticRegressionModel, sure: float = 0.6, matching: float = 0.6) -> DataFrame:
+def scan(docs: DataFrame, model: LogisticRegressionModel, sure: float = 0.6, matching: float = 0.75) -> DataFrame:
     """Licence notices of the documents: ``doc_id``, ``paragraph``, ``family``, ``probability`` and ``match``.
 
     ``match`` is the largest share of word pairs of a notice of the family that the paragraph holds; only
