@@ -64,7 +64,9 @@ def _grams(words: Column) -> Column:
 def paragraphs(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``paragraph`` (its number from 0) and ``words`` of every line that holds a word."""
     lines = docs.select("doc_id", F.posexplode(F.split(F.col("text").cast("string"), "\n")).alias("paragraph", "line"))
-    return lines.select("doc_id", "paragraph", _words(F.col("line")).alias("words")).where(F.size("words") > 0)
+    # Behind a generator, the words are found once and not again for each filter on them.
+    once = F.explode(F.array(_words(F.col("line")))).alias("words")
+    return lines.select("doc_id", "paragraph", once).where(F.size("words") > 0)
 
 
 def _featured(rows: DataFrame) -> DataFrame:
