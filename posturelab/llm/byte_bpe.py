@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 #: Pieces that are encoded each on their own: English clitics, runs of letters, numbers or other signs with the space before them, and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Encoded words that a worker remembers.
-REMEMBERED = 500_000
+REMEMBERED = 250_000
 #: Characters whose words are looked up together.
-ENCODED_AT_ONCE = 12_000_000
+ENCODED_AT_ONCE = 4_000_000
 
 
 class Vocabulary:
