@@ -42,6 +42,7 @@ JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # Every accepted number passes through this type, so fractions truncate toward zero
 # and out-of-range values become null instead of failing under ANSI mode.
 _NUMBER_TYPE = "decimal(38,18)"
+_NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 
 def parse_body(value: Column) -> Column:
@@ -53,9 +54,17 @@ def _number(text: Column, target: str) -> Column:
     """Integer value of a field's text, truncated toward zero; null when it is not a number in range.
 
     Plain integers take the fast string-to-integer cast; anything else (fractions,
-    exponents) goes through an exact decimal.
+    exponents) goes through an exact decimal.  A double shows the magnitude first:
+    numbers below 1 read as 0, and a huge exponent never reaches the decimal, which
+    would spell out all its digits.
     """
-    return F.coalesce(text.try_cast(target), text.try_cast(_NUMBER_TYPE).try_cast(target))
+    size = F.abs(text.try_cast("double"))
+    exact = (
+        F.when(size < 1, F.when(text.rlike(_NUMBER), F.lit(0)))
+        .when(size < 1e20, text.try_cast(_NUMBER_TYPE).try_cast(target))
+        .cast(target)
+    )
+    return F.coalesce(text.try_cast(target), exact)
 
 
 def with_decode(df: DataFrame, value_col: str = "value", fields: Sequence[str] = READING_FIELDS) -> DataFrame:

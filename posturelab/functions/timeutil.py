@@ -42,4 +42,4 @@ def epoch_ms(ts: Column) -> Column:
 
 def instant_of(ms: Column) -> Column:
     """TIMESTAMP instant of an epoch-millisecond long; null where it cannot be represented."""
-    return F.when(F.abs(ms) <= F.lit(_MAX_TIMESTAMP_MS), F.timestamp_millis(ms))
+    return F.when(ms.between(-_MAX_TIMESTAMP_MS, _MAX_TIMESTAMP_MS), F.timestamp_millis(ms))

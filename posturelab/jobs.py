@@ -179,7 +179,7 @@ def _archive_stream(spark, tables_dir):
         cores = spark.sparkContext.defaultParallelism
     except Exception:  # a session without a SparkContext (Spark Connect)
         cores = None
-    return T.message_stream(spark, tables_dir, glob="chair_messages.parquet", min_partitions=cores)
+    return T.message_stream(spark, src.table_glob(tables_dir, "chair_messages"), min_partitions=cores)
 
 
 def _run_alert_stream(spark, tables_dir, **kwargs) -> T.AlertStreamTables:
@@ -230,25 +230,25 @@ def sink_history_upsert(spark, tables_dir):
 def stream_rejections(spark, tables_dir):
     out = new_run_dir(spark, "rejections")
     T.run_rejection_stream(_archive_stream(spark, tables_dir), f"{out}/quarantine", f"{out}/_checkpoint").awaitTermination()
-    return spark.read.parquet(f"{out}/quarantine")
+    return spark.read.schema(T.REJECTION_SCHEMA).parquet(f"{out}/quarantine")
 
 
 def stream_late_readings(spark, tables_dir):
     out = new_run_dir(spark, "late-readings")
     T.run_late_reading_stream(_archive_stream(spark, tables_dir), f"{out}/late", f"{out}/_checkpoint").awaitTermination()
-    return spark.read.parquet(f"{out}/late")
+    return spark.read.schema(T.LATE_SCHEMA).parquet(f"{out}/late")
 
 
 def stream_window_summary(spark, tables_dir):
     out = new_run_dir(spark, "window-stream")
     T.run_window_summary_stream(_archive_stream(spark, tables_dir), f"{out}/summaries", f"{out}/_checkpoint").awaitTermination()
-    return spark.read.parquet(f"{out}/summaries")
+    return spark.read.schema(T.WINDOW_SCHEMA).parquet(f"{out}/summaries")
 
 
 def stream_sitting_sessions(spark, tables_dir):
     out = new_run_dir(spark, "session-stream")
     T.run_sitting_session_stream(_archive_stream(spark, tables_dir), f"{out}/sessions", f"{out}/_checkpoint").awaitTermination()
-    return spark.read.parquet(f"{out}/sessions")
+    return spark.read.schema(T.SESSION_SCHEMA).parquet(f"{out}/sessions")
 
 
 # ------------------------------------------------------------ reports

@@ -63,10 +63,10 @@ def alert_follow_up(summaries: DataFrame) -> DataFrame:
     """For every alerting window: the start of the user's next window graded good, and the wait.
 
     ``recovered_ms`` is null when no later good window exists.  The ordering runs over
-    one user's windows, whose number is bounded by the time span covered.
+    one user's windows, latest first, so that the minimum of the later ones is a running one.
     """
     good_start = F.when(F.col("grade").isin(*GOOD_GRADES), F.col("window_start_ms"))
-    later = Window.partitionBy("user_id").orderBy("window_start_ms").rowsBetween(1, Window.unboundedFollowing)
+    later = Window.partitionBy("user_id").orderBy(F.desc("window_start_ms")).rowsBetween(Window.unboundedPreceding, -1)
     return (
         summaries.select("user_id", "window_start_ms", "posture_id", "grade",
                          F.min(good_start).over(later).alias("recovered_ms"))

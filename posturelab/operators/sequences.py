@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from posturelab.config import POSTURE_IDS, WINDOW_MS
 from posturelab.functions.rules import is_alert
-from posturelab.functions.timeutil import floor_div, floor_to
+from posturelab.functions.timeutil import floor_div
 from posturelab.operators.events import KEY
 from posturelab.operators.summary import dominant_of
 from posturelab.workspace import stage
@@ -94,7 +94,7 @@ def _next_point_time(points: DataFrame, chunk_ms: int = CHUNK_MS) -> DataFrame:
     points feed both paths, so they are checkpointed once (they are already
     aggregated, much smaller than the readings).
     """
-    chunked = stage(points.withColumn("chunk", floor_to(F.col("time_ms"), chunk_ms)), "points")
+    chunked = stage(points.withColumn("chunk", floor_div(F.col("time_ms"), chunk_ms)), "points")
     in_chunk = Window.partitionBy("user_id", "chunk").orderBy("time_ms")
     with_lead = chunked.withColumn("next_in_chunk", F.lead("time_ms").over(in_chunk))
     firsts = chunked.groupBy("user_id", "chunk").agg(F.min("time_ms").alias("chunk_first"))
@@ -164,7 +164,7 @@ def sitting_sessions(events: DataFrame, gap_ms: int = 300_000, chunk_ms: int = C
     """
     counts = _count_columns()
     points = _points(events.where(F.col("posture_id") != F.lit(not_sitting_id))).withColumn(
-        "chunk", floor_to(F.col("time_ms"), chunk_ms)
+        "chunk", floor_div(F.col("time_ms"), chunk_ms)
     )
     in_chunk = Window.partitionBy("user_id", "chunk").orderBy("time_ms")
     breaks = F.when(

@@ -49,6 +49,8 @@ def posture_alert_backfill(
 ) -> DataFrame:
     """Merges the window summaries of ``messages`` into the tables; returns the merged history.
 
+    Each run has its own quarantine folder, so runs over other periods keep theirs.
+
     Order: quarantine, history (a summary replaces the stored row of its key), then the
     notification log (new ids only) and the outbox.  Every write goes to the folder of
     ``run_id`` and replaces it, so a retried run converges, and a second run on the
@@ -60,7 +62,7 @@ def posture_alert_backfill(
     stage_decoded_records(messages).write.mode("overwrite").parquet(staged_path)
     staged = spark.read.parquet(staged_path)
 
-    quarantine_of(staged).write.mode("overwrite").parquet(tables.quarantine_path)
+    quarantine_of(staged).write.mode("overwrite").parquet(f"{tables.quarantine_path}/run={run_id}")
     summaries_path = f"{base}_summaries/run={run_id}"
     window_summary(events_of(staged)).write.mode("overwrite").parquet(summaries_path)
     summaries = spark.read.parquet(summaries_path)

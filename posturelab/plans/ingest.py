@@ -80,7 +80,8 @@ def posture_event_ingest(spark: SparkSession, messages: DataFrame, out_dir: str)
 
     The staged records are written once and both outputs read them.  Every table is
     written with overwrite, so running the job again on the same input leaves them
-    unchanged.
+    unchanged.  Events are gathered by date before they are written, with large dates split,
+    so that a date has few files.
     """
     base = out_dir.rstrip("/")
     stage_path = f"{base}/_records"
@@ -88,7 +89,7 @@ def posture_event_ingest(spark: SparkSession, messages: DataFrame, out_dir: str)
     records = spark.read.parquet(stage_path)
 
     events_path, quarantine_path = f"{base}/events", f"{base}/quarantine"
-    events_of(records).write.mode("overwrite").partitionBy("event_date").parquet(events_path)
+    events_of(records).hint("rebalance", F.col("event_date")).write.mode("overwrite").partitionBy("event_date").parquet(events_path)
     quarantine_of(records).write.mode("overwrite").parquet(quarantine_path)
 
     n_events = spark.read.parquet(events_path).count()

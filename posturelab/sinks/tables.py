@@ -37,7 +37,9 @@ def _written(spark: SparkSession, path: str, schema: str, after: int | None = No
     full_schema = f"{schema}, {BATCH_COL} BIGINT"
     try:
         rows = spark.read.schema(full_schema).option("basePath", path).parquet(f"{path.rstrip('/')}/{BATCH_COL}=*")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], full_schema)
     # A filter on the partition column prunes the folders already in a snapshot.
     return rows if after is None else rows.where(F.col(BATCH_COL) > F.lit(after))

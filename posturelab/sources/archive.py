@@ -32,6 +32,11 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def table_glob(tables_dir: str, name: str) -> str:
+    """Pattern of a table's path for streams, which matches both a single file and a folder of part files."""
+    return f"{tables_dir.rstrip('/')}/{{{name}}}.parquet"
+
+
 def spread_small_input(df: DataFrame) -> DataFrame:
     """Round-robin repartition of a batch scan that yields at most half as many splits as cores.
 
@@ -85,12 +90,13 @@ def read_calibration(spark: SparkSession, path: str) -> DataFrame:
 def distinct_records(df: DataFrame) -> DataFrame:
     """One row per broker record (topic, kafka_partition, kafka_offset).
 
-    Rows repeating a record are exact copies, so any one of them represents it.
+    Rows repeating a record are exact copies, so they are equal in every column and a hash
+    aggregate can drop them.
     Call this on the narrowest projection available: the shuffle it causes is keyed
     by the unique record id, so it spreads evenly whatever the skew of users or
     devices, and map-side partial aggregation drops copies that share a task first.
     """
-    return df.dropDuplicates(list(RECORD_KEY))
+    return df.distinct()
 
 
 def message_value(messages: DataFrame) -> DataFrame:

@@ -44,6 +44,13 @@ OUTBOX_ROW_SCHEMA = (
     "user_id BIGINT, batch_start_ms BIGINT, channel STRING, notification_id STRING, topic STRING, payload STRING"
 )
 BATCH_KEY = ("user_id", "batch_start_ms")
+_RECORD = "topic STRING, kafka_partition INT, kafka_offset BIGINT"
+REJECTION_SCHEMA = f"{_RECORD}, kafka_ts TIMESTAMP, user_id BIGINT, value STRING, reason STRING"
+LATE_SCHEMA = f"{_RECORD}, user_id BIGINT, time_ms BIGINT, arrival_ms BIGINT, lag_ms BIGINT"
+WINDOW_SCHEMA = (
+    "user_id BIGINT, window_start_ms BIGINT, start_time BIGINT, end_time BIGINT, posture_id INT, grade STRING, recommendation STRING"
+)
+SESSION_SCHEMA = "user_id BIGINT, session_start_ms BIGINT, session_end_ms BIGINT, readings BIGINT, posture_id INT"
 
 
 # ---------------------------------------------------------------- sources
@@ -375,7 +382,7 @@ def _event_time_stream(messages: DataFrame, max_ahead_ms: int, dedupe_records: b
     forward and make every other user's data late, so they are left out here."""
     events = stream_events(messages, dedupe_records)
     ok = F.col("time_ms") <= F.try_add(F.col("arrival_ms"), F.lit(max_ahead_ms).cast("bigint"))
-    return events.where(ok & (F.abs(F.col("time_ms")) < F.lit(9_000_000_000_000_000))).withColumn(
+    return events.where(ok & F.col("time_ms").between(-9_000_000_000_000_000, 9_000_000_000_000_000)).withColumn(
         "event_time", F.timestamp_millis(F.col("time_ms"))
     )
 

@@ -1,10 +1,13 @@
 """Physical-plan properties that matter at scale, checked on every batch job."""
 
 import inspect
+import re
 
 import pytest
 
 from posturelab import jobs
+from posturelab.plans.ingest import stage_decoded_records
+from posturelab.sources.archive import read_messages
 
 # Jobs that write tables or run streams when called; their plans are checked elsewhere.
 RUNS_WHEN_CALLED = {
@@ -36,5 +39,14 @@ def test_no_pairwise_joins_and_one_parse(spark, small_dir, name):
 def test_window_summary_aggregates_before_its_shuffle(spark, small_dir):
     plan = physical_plan(jobs.window_summary(spark, small_dir))
     assert "partial_count" in plan and "partial_min" in plan
-    assert "hashpartitioning(topic" in plan  # copies removed on the record id
+    assert re.search(r"hashpartitioning\([^)]*kafka_offset", plan)  # copies removed on rows that hold the record id
     assert "ObjectHashAggregate" not in plan and "SortAggregate" not in plan
+
+
+def test_copies_are_dropped_by_a_hash_aggregate(spark, small_dir):
+    staged = stage_decoded_records(read_messages(spark, f"{small_dir}/chair_messages.parquet"))
+    assert "SortAggregate" not in physical_plan(staged)
+
+
+def test_follow_up_uses_a_running_frame(spark, small_dir):
+    assert "unboundedfollowing" not in physical_plan(jobs.alert_follow_up(spark, small_dir)).lower()
