@@ -116,11 +116,13 @@ def _routes(codes: DataFrame, max_distance: int, group_limit: int) -> DataFrame:
         if large is None:
             split, done = rows, None
         else:
+            rows = stage(rows, "routes")
             marked = rows.join(large.withColumn("large", F.lit(True)), ["mask", "value"], "left")
             split, done = marked.where("large"), marked.where("large is null").select(*rows.columns)
-        split = split.select(F.explode(refined[F.col("mask")]).alias("mask"), "code", "rep").select(
-            "mask", F.col("mask").bitwiseAND(F.col("code")).alias("value"), "code", "rep"
+        finer_groups = F.transform(
+            refined[F.col("mask")], lambda m: F.struct(m.alias("mask"), m.bitwiseAND(F.col("code")).alias("value"))
         )
+        split = split.select(F.inline(finer_groups), "code", "rep")
         rows = split if done is None else done.union(split)
         masks = finer
         # Codes are distinct: groups whose free bits allow no more than the limit cannot be large.
