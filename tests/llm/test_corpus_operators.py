@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 import tiktoken
 import xxhash
+from pyspark.sql import functions as F
 
 from posturelab.llm import (
     byte_bpe, components, embedding_dedup, licences, main_text, packing, personal_data, quality, simhash, toxicity, warc,
@@ -72,7 +73,7 @@ def test_index_finds_all_close_codes_even_in_large_groups(spark, limit):
     codes = sorted({b ^ (1 << rnd.randrange(64)) ^ (rnd.random() < 0.5) << rnd.randrange(64) for b in base for _ in range(60)} | {rnd.getrandbits(64) for _ in range(200)})
     signed = np.array(codes, np.uint64).view(np.int64).tolist()
     rows = spark.createDataFrame(list(zip(signed, range(len(codes)))), "code long, rep long")
-    routed = simhash._routes(rows, 2, limit).repartition("mask", "value").sortWithinPartitions("mask", "value", simhash._gray_rank(rows.code))
+    routed = simhash._routes(rows, 2, limit).repartition("mask", "value").sortWithinPartitions("mask", "value", simhash._gray_rank(F.col("code")))
     links = routed.select("mask", "value", "code", "rep").mapInPandas(simhash._searched(2), "a long, b long")
     found = {r["node"]: r["component"] for r in components.connected_components(links).collect()}
     pairs = [(i, j) for i in range(len(codes)) for j in range(i) if (codes[i] ^ codes[j]).bit_count() <= 2]
