@@ -14,6 +14,7 @@ import base64
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import islice
 
 import pandas as pd
 import regex
@@ -24,9 +25,11 @@ from pyspark.sql import functions as F
 #: Pieces that are encoded each on their own: English clitics, runs of letters, numbers or other signs with the space before them, and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Encoded words that a worker remembers.
-REMEMBERED = 250_000
+REMEMBERED = 400_000
 #: Characters whose words are looked up together.
-ENCODED_AT_ONCE = 4_000_000
+ENCODED_AT_ONCE = 8_000_000
+#: Encoded documents that a worker hands on together.
+ROWS_AT_ONCE = 500
 
 
 class Vocabulary:
@@ -232,19 +235,30 @@ def encoder(ranks: bytes) -> Encoder:
     return Encoder(Vocabulary.read(ranks.splitlines()))
 
 
-def encode(docs: DataFrame, ranks: bytes) -> DataFrame:
+def encode(docs: DataFrame, ranks: bytes, decoded: bool = False) -> DataFrame:
     """``doc_id`` and ``ids`` of every document: token ids as little-endian unsigned 32-bit integers.
 
     ``ranks`` is the content of a rank file.  The whole text is encoded, without special tokens; a null or
-    empty text has no ids.  An empty table gives an empty result.
+    empty text has no ids.  With ``decoded``, a column of that name has the bytes that the ids stand for, found
+    in the same pass.  An empty table gives an empty result.
     """
 
-    @F.pandas_udf("binary")
-    def ids(text: pd.Series) -> pd.Series:
+    def portions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         own = encoder(ranks)
-        return pd.Series(list(own.encode(text)), dtype=object)
+        for batch in batches:
+            encoded = own.encode(batch["text"])
+            for at in range(0, len(batch), ROWS_AT_ONCE):
+                ids = batch["doc_id"][at : at + ROWS_AT_ONCE]
+                out = pd.DataFrame({"doc_id": ids, "ids": list(islice(encoded, len(ids)))})
+                yield out.assign(decoded=[text_bytes(b, own.vocabulary.tokens) for b in out["ids"]]) if decoded else out
+
+    texts = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    return texts.mapInPandas(portions, "doc_id long, ids binary" + ", decoded binary" * decoded)
+
 
-    return docs.select("doc_id", ids(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("ids"))
+def text_bytes(ids: bytes, tokens: dict[int, bytes]) -> bytes:
+    """The bytes that 32-bit ids stand for."""
+    return b"".join(map(tokens.__getitem__, array("I", ids)))
 
 
 def decode(encoded: DataFrame, ranks: bytes) -> DataFrame:
@@ -255,7 +269,7 @@ def decode(encoded: DataFrame, ranks: bytes) -> DataFrame:
 
     @F.pandas_udf("binary")
     def data(ids: pd.Series) -> pd.Series:
-        token = encoder(ranks).vocabulary.tokens.__getitem__
-        return ids.map(lambda b: b"".join(map(token, array("I", b))))
+        tokens = {int(rank): base64.b64decode(token) for token, rank in map(bytes.split, ranks.splitlines())}
+        return ids.map(lambda b: text_bytes(b, tokens))
 
     return encoded.withColumn("decoded", data(F.coalesce("ids", F.lit(b""))))

@@ -120,8 +120,8 @@ def test_tokens_equal_those_of_the_tokenizer_library(spark, odd_texts):
     texts = ["".join(rnd.choice(signs) for _ in range(rnd.randrange(30))) for _ in range(2000)] + ["ab" * 2000]
     for text, ids in zip(texts, own.encode(texts)):
         assert np.frombuffer(ids, "<u4").tolist() == library.encode_ordinary(text)
-    table = byte_bpe.decode(byte_bpe.encode(docs(spark, odd_texts), ranks), ranks).collect()
-    assert {r["doc_id"]: bytes(r["decoded"]).decode() for r in table} == {i: t or "" for i, t in enumerate(odd_texts)}
+    for table in (byte_bpe.decode(byte_bpe.encode(docs(spark, odd_texts), ranks), ranks), byte_bpe.encode(docs(spark, odd_texts), ranks, decoded=True)):
+        assert {r["doc_id"]: bytes(r["decoded"]).decode() for r in table.collect()} == {i: t or "" for i, t in enumerate(odd_texts)}
 
 
 def test_prefix_tokens_survive_appends_and_edits():
