@@ -9,6 +9,7 @@ return what they wrote, read back as a DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from posturelab.config import DEFAULT_MQTT_TOPIC
 from posturelab.operators import alerts as A
@@ -18,13 +19,15 @@ from posturelab.operators import habits as HB
 from posturelab.operators import history as H
 from posturelab.operators import learning as L
 from posturelab.operators import quality as Q
+from posturelab.operators import recovery as R
 from posturelab.operators import sequences as S
 from posturelab.operators import summary as W
 from posturelab.plans import backfill as B
 from posturelab.plans import ingest as I
 from posturelab.sources import archive as src
 from posturelab.streaming import alerts as T
-from posturelab.workspace import new_run_dir
+from posturelab.streaming import live as V
+from posturelab.workspace import new_run_dir, stage
 
 
 def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -224,7 +227,7 @@ def stream_alert_counts_daily(spark, tables_dir):
 
 def sink_history_upsert(spark, tables_dir):
     tables = _run_alert_stream(spark, tables_dir, quarantine=False)
-    return T.history(tables, _history(spark, tables_dir))
+    return stage(T.history(tables, _history(spark, tables_dir)), "posture-history")
 
 
 def stream_rejections(spark, tables_dir):
@@ -251,9 +254,46 @@ def stream_sitting_sessions(spark, tables_dir):
     return spark.read.schema(T.SESSION_SCHEMA).parquet(f"{out}/sessions")
 
 
+def alert_cooldown_stream(spark, tables_dir, cooldown_ms: int = 1_800_000):
+    """Alerts of the stream, at most one per user and half hour."""
+    tables = _run_alert_stream(spark, tables_dir, quarantine=False)
+    return A.cool_down(T.batch_summaries(tables), cooldown_ms)
+
+
+def live_topic_archive(spark, tables_dir):
+    """Every record of the broker topic, landed in the layout of the message archive."""
+    tables = V.live_tables(spark, new_run_dir(spark, "topic-archive"))
+    records = V.topic_replay(spark, src.table_glob(tables_dir, "broker_records"))
+    V.run_archive(records, tables.archive_path, tables.checkpoint("archive")).awaitTermination()
+    return spark.read.schema(src.MESSAGE_SCHEMA).parquet(tables.archive_path)
+
+
+def live_topic_alerts(spark, tables_dir):
+    """The live job over a stored day of the broker topic, up to its end: the written notification log."""
+    tables = V.live_tables(spark, new_run_dir(spark, "live-alerts"))
+    records = V.topic_replay(spark, src.table_glob(tables_dir, "broker_records"))
+    for query in V.run_alerts(spark, records, tables):
+        query.awaitTermination()
+    stored = spark.read.schema(src.TOPIC_SCHEMA).parquet(src.table_path(tables_dir, "broker_records"))
+    V.end_input(stored.agg(F.max("kafka_ts").alias("kafka_ts")), tables)
+    for query in V.run_alerts(spark, records, tables):
+        query.awaitTermination()
+    return V.notification_log(tables)
+
+
 # ------------------------------------------------------------ reports
 
 
+def recover_missing_users(spark, tables_dir):
+    """Readings without a user, given to whoever used the same chair within five minutes."""
+    return R.recover_missing_users(_messages(spark, tables_dir))
+
+
+def rule_order_impact(spark, tables_dir):
+    """Windows whose posture would change if the mid-seat rule came before the on-edge rule."""
+    return W.rule_order_impact(_messages(spark, tables_dir))
+
+
 def rejection_report(spark, tables_dir):
     return Q.rejection_report(_messages(spark, tables_dir))
 

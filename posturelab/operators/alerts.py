@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from posturelab.config import ALERT_TITLE, DEFAULT_MQTT_TOPIC, PUSH_TOPIC
@@ -64,3 +66,35 @@ def mqtt_outbox_rows(notifications: DataFrame, mqtt_topic: str = DEFAULT_MQTT_TO
 def outbox_rows(notifications: DataFrame, mqtt_topic: str = DEFAULT_MQTT_TOPIC, title: str = ALERT_TITLE) -> DataFrame:
     """Both outbox rows of every notification."""
     return push_outbox_rows(notifications, title).unionByName(mqtt_outbox_rows(notifications, mqtt_topic, title))
+
+
+def cool_down(summaries: DataFrame, cooldown_ms: int = 1_800_000) -> DataFrame:
+    """The alerts that are sent if a user gets at most one per ``cooldown_ms``, with the number held back before each.
+
+    ``summaries`` are those of arrival batches.  A user's first alert is sent, and each later one that starts at least
+    ``cooldown_ms`` after the last one sent.
+
+    An alert that follows the one before it by the cool-down or more is always sent, so a user's alerts are
+    cut there into spells, which can be worked through apart.
+    """
+    columns = ["user_id", "batch_start_ms", "grade", "posture_id", "recommendation"]
+    by_time = Window.partitionBy("user_id").orderBy("batch_start_ms")
+    rested = F.col("batch_start_ms") - F.lag("batch_start_ms").over(by_time) >= cooldown_ms
+    alerts = (
+        alert_filter(summaries)
+        .select(*columns, F.row_number().over(by_time).cast("bigint").alias("number"), rested.alias("rested"))
+        .withColumn("spell", F.count_if("rested").over(by_time))
+    )
+
+    def sent(spell: pd.DataFrame) -> pd.DataFrame:
+        spell = spell.sort_values("batch_start_ms")
+        starts, chosen, at = spell["batch_start_ms"].to_numpy(), [], 0
+        while at < len(starts):
+            chosen.append(at)
+            at = int(np.searchsorted(starts, starts[at] + cooldown_ms))
+        return spell.iloc[chosen][[*columns, "number"]]
+
+    schema = "user_id BIGINT, batch_start_ms BIGINT, grade STRING, posture_id INT, recommendation STRING, number BIGINT"
+    kept = alerts.groupBy("user_id", "spell").applyInPandas(sent, schema)
+    before = F.lag("number", 1, 0).over(by_time)
+    return kept.select(*columns, (F.col("number") - before - 1).alias("held_back"))

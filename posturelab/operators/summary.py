@@ -16,9 +16,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from posturelab.config import POSTURE_IDS, WINDOW_MS
-from posturelab.functions.rules import grade_of, is_alert, recommendation_of
+from posturelab.config import CHANNELS, POSTURE_IDS, RULES, WINDOW_MS
+from posturelab.functions.rules import classify, grade_of, is_alert, recommendation_of
 from posturelab.functions.timeutil import floor_to
+from posturelab.operators.events import accepted, decode_messages
+from posturelab.sources.archive import RECORD_KEY, distinct_records, user_or_default
 
 
 def posture_histogram(posture_id: Column, ids: Sequence[int] = POSTURE_IDS) -> Column:
@@ -179,3 +181,34 @@ def counts_from_stats(stats: DataFrame, window_col: str = "window_start_ms") ->
         .where(F.col("n") > 0)
         .select("user_id", window_col, F.col("posture_id").cast("int"), "n")
     )
+
+
+def rule_order_impact(messages: DataFrame, window_ms: int = WINDOW_MS) -> DataFrame:
+    """Windows whose dominant posture changes if the mid-seat rule is tested before the on-edge rule.
+
+    In the present order the on-edge rule (posture 4) catches every reading that the mid-seat rule (6) describes.
+    Both orders are counted in one pass over the readings.
+    """
+    mid_seat = next(r for r in RULES if r.posture_id == 6)
+    reordered = []
+    for rule in RULES:
+        if rule is not mid_seat:
+            reordered += [mid_seat, rule] if rule.posture_id == 4 else [rule]
+    channels = {c: F.col(c) for c in CHANNELS}
+    readings = distinct_records(
+        accepted(decode_messages(messages)).select(
+            *RECORD_KEY, user_or_default().alias("user_id"), "time_ms",
+            classify(channels).alias("posture_id"), classify(channels, reordered).alias("new_id"),
+        )
+    )
+    counts = readings.groupBy("user_id", floor_to(F.col("time_ms"), window_ms).alias("window_start_ms")).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count_if(F.col("new_id") == 4).alias("on_edge"),
+        F.count_if(F.col("new_id") == 6).alias("mid_seat"),
+        dominant_of(posture_histogram(F.col("posture_id"))).alias("posture_id"),
+        dominant_of(posture_histogram(F.col("new_id"))).alias("new_posture_id"),
+    )
+    return counts.where("posture_id <> new_posture_id").select(
+        "user_id", "window_start_ms", "readings", "on_edge", "mid_seat", "new_posture_id",
+        is_alert(grade_of(F.col("new_posture_id"))).alias("new_alert"),
+    )

@@ -13,6 +13,11 @@ MESSAGE_SCHEMA = (
     "topic STRING, kafka_partition INT, kafka_offset BIGINT, kafka_ts TIMESTAMP, "
     "key STRING, value STRING, user_id BIGINT, chair_id BIGINT"
 )
+#: Records as the broker delivers them: the gateway's user and chair ids are still in the headers.
+TOPIC_SCHEMA = (
+    "topic STRING, kafka_partition INT, kafka_offset BIGINT, kafka_ts TIMESTAMP, "
+    "key STRING, value STRING, headers ARRAY<STRUCT<key: STRING, value: STRING>>"
+)
 HISTORY_SCHEMA = (
     "user_id BIGINT, start_time BIGINT, end_time BIGINT, grade STRING, posture_id STRING, recommendation STRING"
 )
@@ -99,6 +104,21 @@ def distinct_records(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
+def _header_id(name: str) -> F.Column:
+    """Id in the last header of that name; null unless it is made of digits alone and fits a long."""
+    own = F.filter("headers", lambda h: h["key"] == F.lit(name))
+    text = F.try_element_at(own, F.lit(-1))["value"].cast("string")
+    return F.when(text.rlike(r"\A[0-9]+\z"), text.try_cast("bigint"))
+
+
+def topic_messages(records: DataFrame) -> DataFrame:
+    """Broker records in the layout of the message archive, with user and chair taken from their headers."""
+    return records.select(
+        *RECORD_KEY, "kafka_ts", F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"),
+        _header_id("user-id").alias("user_id"), _header_id("chair-id").alias("chair_id"),
+    )
+
+
 def message_value(messages: DataFrame) -> DataFrame:
     """Each record's body text exactly as stored, without the device key."""
     return distinct_records(messages.select(*RECORD_KEY, "value"))

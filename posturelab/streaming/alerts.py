@@ -29,7 +29,7 @@ from posturelab.functions.timeutil import epoch_ms, floor_to, utc_date
 from posturelab.operators.events import KEY, accepted, decode_messages, rejected
 from posturelab.operators.summary import counts_from_stats, dominant_of, posture_histogram, preview_from_stats
 from posturelab.sinks.tables import KeyedTable
-from posturelab.sources.archive import MESSAGE_SCHEMA, user_or_default
+from posturelab.sources.archive import MESSAGE_SCHEMA, topic_messages, user_or_default
 
 SUMMARY_SCHEMA = (
     "user_id BIGINT, batch_start_ms BIGINT, start_time BIGINT, end_time BIGINT, posture_id INT, "
@@ -79,7 +79,7 @@ def kafka_message_stream(spark: SparkSession, bootstrap_servers: str, topic: str
     """The live topic as a stream with the archive's columns.
 
     Needs the Spark Kafka connector on the classpath.  The gateway's user and chair
-    ids travel as the record headers ``user_id`` and ``chair_id``.  To decode on more
+    ids travel as the record headers ``user-id`` and ``chair-id``.  To decode on more
     tasks than the topic has partitions, pass ``{"minPartitions": "<n>"}`` in
     ``options``.
     """
@@ -96,19 +96,8 @@ def kafka_message_stream(spark: SparkSession, bootstrap_servers: str, topic: str
         reader = reader.option(k, v)
     raw = reader.load()
 
-    def header(name: str):
-        hit = F.filter(F.col("headers"), lambda h: h["key"] == F.lit(name))
-        return F.get(hit, 0)["value"].cast("string").try_cast("bigint")
-
-    return raw.select(
-        F.col("topic"),
-        F.col("partition").alias("kafka_partition"),
-        F.col("offset").alias("kafka_offset"),
-        F.col("timestamp").alias("kafka_ts"),
-        F.col("key").cast("string").alias("key"),
-        F.col("value").cast("string").alias("value"),
-        header("user_id").alias("user_id"),
-        header("chair_id").alias("chair_id"),
+    return topic_messages(
+        raw.withColumnsRenamed({"partition": "kafka_partition", "offset": "kafka_offset", "timestamp": "kafka_ts"})
     )
 
 

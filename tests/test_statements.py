@@ -7,7 +7,7 @@ from helpers import bag
 from posturelab import jobs
 from posturelab.statements import STATEMENTS
 
-TABLES = ("chair_messages", "posture_history", "notification_log", "calibration_readings")
+TABLES = ("chair_messages", "posture_history", "notification_log", "calibration_readings", "broker_records")
 
 
 def duck_rows(folder, sql):
