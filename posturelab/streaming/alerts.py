@@ -365,15 +365,30 @@ def run_late_reading_stream(messages: DataFrame, out_path: str, checkpoint_dir:
     return writer.start(out_path)
 
 
+def _timely(max_ahead_ms: int) -> F.Column:
+    """Whether a reading's time can drive the watermark of reading times: not far ahead of its arrival, and an instant."""
+    ahead = F.try_subtract(F.col("time_ms"), F.lit(max_ahead_ms).cast("bigint")) > F.col("arrival_ms")
+    instant = F.col("time_ms").between(-9_000_000_000_000_000, 9_000_000_000_000_000)
+    return instant & ~F.coalesce(ahead, F.lit(False))
+
+
 def _event_time_stream(messages: DataFrame, max_ahead_ms: int, dedupe_records: bool) -> DataFrame:
     """Events with a usable reading instant.  Readings timed more than ``max_ahead_ms``
     after their arrival come from faulty clocks; they would push the shared watermark
-    forward and make every other user's data late, so they are left out here."""
+    forward and make every other user's data late, so :func:`run_set_aside_stream` takes them."""
     events = stream_events(messages, dedupe_records)
-    ok = F.col("time_ms") <= F.try_add(F.col("arrival_ms"), F.lit(max_ahead_ms).cast("bigint"))
-    return events.where(ok & F.col("time_ms").between(-9_000_000_000_000_000, 9_000_000_000_000_000)).withColumn(
-        "event_time", F.timestamp_millis(F.col("time_ms"))
+    return events.where(_timely(max_ahead_ms)).withColumn("event_time", F.timestamp_millis(F.col("time_ms")))
+
+
+def run_set_aside_stream(messages: DataFrame, out_path: str, checkpoint_dir: str, max_ahead_ms: int = 60_000,
+                         dedupe_records: bool = True, processing_time: str | None = None):
+    """Accepted readings that the window and session streams leave out because of their time, appended to a table."""
+    rows = stream_events(messages, dedupe_records).where(~_timely(max_ahead_ms)).select(
+        *KEY, "user_id", "time_ms", "arrival_ms", "posture_id"
     )
+    writer = rows.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint_dir)
+    writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
+    return writer.start(out_path)
 
 
 def run_window_summary_stream(messages: DataFrame, out_path: str, checkpoint_dir: str, window: str = "2 minutes",

@@ -66,6 +66,30 @@ def test_window_stream_emits_closed_windows_and_drops_late(spark, work_dir):
     assert seen[2] == [(0, 2, 0, 119_000), (120_000, 4, 120_000, 130_000), (240_000, 1, 250_000, 250_000)]
 
 
+def test_session_stream_joins_over_triggers_and_drops_late(spark, work_dir):
+    # Readings as (posture, seconds): a pause of exactly the gap, a longer one, and a reading behind the watermark.
+    runs = [[(7, 0), (7, 100)], [(7, 400), (8, 500)], [(4, 701), (7, 50)], [(1, 5000)], [(7, 60), (1, 9000)]]
+    out, source, offset = f"{work_dir}/out", f"{work_dir}/source", 0
+    for readings in runs:
+        df = posture_messages(spark, readings).withColumn("kafka_offset", F.col("kafka_offset") + offset)
+        offset += len(readings)
+        df.coalesce(1).write.mode("append").parquet(source)
+        T.run_sitting_session_stream(T.message_stream(spark, source), out, f"{work_dir}/ckpt").awaitTermination()
+    rows = spark.read.parquet(out).collect()
+    seen = sorted(((r.session_start_ms - BASE_MS) // 1000, (r.session_end_ms - BASE_MS) // 1000, r.readings, r.posture_id) for r in rows)
+    assert seen == [(0, 400, 4, 7), (701, 701, 1, 4), (5000, 5000, 1, 1)]
+
+
+def test_readings_timed_ahead_are_set_aside(spark, small_dir, work_dir):
+    events = E.event_core(read_messages(spark, f"{small_dir}/chair_messages.parquet"))
+    T.run_set_aside_stream(T.message_stream(spark, small_dir, glob="chair_messages.parquet"),
+                           f"{work_dir}/aside", f"{work_dir}/ckpt").awaitTermination()
+    aside = spark.read.parquet(f"{work_dir}/aside")
+    expected = events.where("time_ms > arrival_ms + 60000").select("kafka_partition", "kafka_offset", "time_ms")
+    assert aside.count() > 0
+    assert bag(aside.select(*expected.columns).collect()) == bag(expected.collect())
+
+
 def _exists(spark, path):
     try:
         spark.read.parquet(path)
