@@ -406,6 +406,11 @@ def user_threshold_calibration(spark, tables_dir):
     return C.user_threshold_calibration(_calibration(spark, tables_dir))
 
 
+def body_threshold_calibration(spark, tables_dir):
+    """The threshold fit on the repeated guided sessions of all regular users, whose bodies and chairs differ."""
+    return C.user_threshold_calibration(src.read_calibration(spark, src.table_path(tables_dir, "body_calibration")))
+
+
 def _model_path(spark) -> str:
     return f"{new_run_dir(spark, 'posture-model')}/model"
 

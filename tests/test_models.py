@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from posturelab import jobs
 from posturelab.operators import calibration as C
 from posturelab.operators import learning as L
-from posturelab.sources.archive import read_calibration
+from posturelab.sources.archive import CALIBRATION_SCHEMA, read_calibration
 
 
 def _events_sql(folder, select):
@@ -88,3 +88,26 @@ def test_threshold_fit_and_clusters_run_on_all_rows(spark, data_root):
     clusters = jobs.reading_clusters(spark, tables).collect()
     readings = jobs.decode_readings(spark, tables).count()
     assert sum(r.size for r in clusters) == readings + labelled
+    assert sum(r.calibration_readings for r in clusters) == labelled
+    # Clusters agree with the instructed postures, and none is spent on the extreme values of broken sensors.
+    assert sum(r.calibration_posture_share * r.calibration_readings for r in clusters if r.calibration_readings) >= 0.75 * labelled
+    assert min(r.share for r in clusters) >= 0.01
+
+
+def test_fitted_thresholds_beat_the_standard_ones_on_held_out_readings(spark, data_root):
+    rows = jobs.body_threshold_calibration(spark, f"{data_root}/sf0.01").collect()
+    held_out = sum(r.holdout_rows for r in rows)
+    standard, fitted = (sum(r[c] * r.holdout_rows for r in rows) / held_out for c in ("rule_accuracy", "fitted_accuracy"))
+    assert fitted >= standard + 0.05
+
+
+def test_users_with_few_calibration_readings_are_fitted_too(spark):
+    # Made-up readings of one heavy user: all pressures are a quarter above the usual ones.
+    cal = spark.createDataFrame(
+        [(i, 1, 5, 1, None, *[1000] * 4, 20, 20, 100, 2) for i in range(1, 5)] + [(10, 1, 6, 1, None, *[1000] * 4, 20, 20, 100, 2)],
+        CALIBRATION_SCHEMA,
+    )
+    rows = {r.user_id: r for r in C.user_threshold_calibration(cal).collect()}
+    assert (rows[5].train_rows, rows[5].holdout_rows, rows[5].rule_accuracy) == (4, 0, None)
+    assert rows[5].pressure_scale < 1.0
+    assert (rows[6].train_rows, rows[6].holdout_rows, rows[6].pressure_scale) == (0, 1, 1.0)
