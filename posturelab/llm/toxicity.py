@@ -73,11 +73,14 @@ def ftrl_fit(texts: list[np.ndarray], labels: np.ndarray, s: Settings) -> tuple[
     size = len(names)  # the last place holds the bias, which has no penalty
     known = np.append(names, -1)
 
-    def places(text: np.ndarray) -> np.ndarray:
+    # The places of all texts lie in one array, each text's followed by that of the bias.
+    places = np.empty(sum(map(len, texts)) + len(texts), np.int32)
+    ends = [0]
+    for text in texts:
         at = np.searchsorted(names, text)
-        return np.append(at[known[at] == text], size)
-
-    rows = [places(t) for t in texts]
+        at = np.append(at[known[at] == text], size)
+        ends.append(ends[-1] + len(at))
+        places[ends[-2] : ends[-1]] = at
     z, n = np.zeros(size + 1), np.zeros(size + 1)
     l1 = np.full(size + 1, s.l1)
     l1[size] = 0
@@ -87,8 +90,8 @@ def ftrl_fit(texts: list[np.ndarray], labels: np.ndarray, s: Settings) -> tuple[
         return -np.sign(z[at]) * kept * s.alpha / (s.beta + np.sqrt(n[at]))
 
     for epoch in range(s.epochs):
-        for i in np.random.default_rng(epoch).permutation(len(rows)):
-            at = rows[i]
+        for i in np.random.default_rng(epoch).permutation(len(texts)):
+            at = places[ends[i] : ends[i + 1]]
             w = weights(at)
             error = 1 / (1 + math.exp(-max(-30.0, min(30.0, w.sum())))) - labels[i]
             seen = n[at]
@@ -126,7 +129,7 @@ def fit(docs: DataFrame, labels: DataFrame, settings: Settings = Settings()) ->
 
     def train(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = pd.concat(list(batches), ignore_index=True).sort_values("doc_id")
-        texts = [np.frombuffer(b, "<i4").astype(np.int64) for b in rows["features"]]
+        texts = [np.frombuffer(b, "<i4") for b in rows["features"]]
         at, weights, bias = ftrl_fit(texts, rows["toxic"].to_numpy(), s)
         yield pd.DataFrame({"feature": np.append(at, -1), "weight": np.append(weights, bias)})
 
