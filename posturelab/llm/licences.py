@@ -42,6 +42,7 @@ NOTICES = [
     ("mit", "SPDX-License-Identifier: MIT"),
     ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("mpl", "Released under the Mozilla Public License, version 2.0."),
+    ("proprietary", "All rights reserved."),
     ("proprietary", "All rights reserved. No part of this publication may be reproduced, distributed, or transmitted in any form without prior written permission."),
 ]
 FAMILIES = ("unknown", *sorted({family for family, _ in NOTICES}))
@@ -82,7 +83,7 @@ def _notices(spark: SparkSession) -> DataFrame:
 def fit(docs: DataFrame, sample: int = 500) -> LogisticRegressionModel:
     """Trains the classifier on the notices and on paragraphs of at most ``sample`` documents.
 
-    Paragraphs that hold a word naming a licence are no examples of ``unknown``.
+    Paragraphs that hold a word naming a licence, or reserve rights, are no examples of ``unknown``.
     """
     spark = docs.sparkSession
     notices = _notices(spark)
@@ -95,7 +96,7 @@ def fit(docs: DataFrame, sample: int = 500) -> LogisticRegressionModel:
     )
     ids = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     texts = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id", "left_semi")
-    other = paragraphs(texts).where("not exists(words, w -> w rlike 'licen[cs]|copyright|permission|redistribut')")
+    other = paragraphs(texts).where("not concat_ws(' ', words) rlike 'licen[cs]|copyright|permission|redistribut|rights reserved'")
     unknown = other.select(F.lit(1.0).alias("place"), "words")
     common = F.transform(F.array(*[F.lit(w) for w in ("the of and a this", "under the terms", "in any form", "version", "free", "public work")]), lambda x: F.split(x, " "))
     plain = spark.range(1).select(F.lit(1.0).alias("place"), F.explode(common).alias("words"))

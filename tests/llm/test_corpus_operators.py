@@ -226,6 +226,13 @@ def test_licence_families(spark):
     assert not any(f for i, f in found.items() if i not in (60, 61))
 
 
+def test_reserved_rights_are_a_notice_though_the_corpus_often_has_them(spark):
+    texts = [prose(i, 60) + ("\nAll rights reserved." if i % 5 == 0 else "") for i in range(60)]
+    table = docs(spark, texts)
+    found = {r["doc_id"]: r["families"] for r in licences.by_document(table, licences.scan(table, licences.fit(table))).collect()}
+    assert found == {i: ["proprietary"] if i % 5 == 0 else [] for i in range(60)}
+
+
 def test_repeated_words_against_brute_force():
     rnd = random.Random(9)
     for _ in range(300):
