@@ -35,6 +35,17 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return vectors.where(f"embedding is not null and {finite} and exists(embedding, x -> x <> 0)")
 
 
+def _apart(units: np.ndarray, number: int, limit: float) -> np.ndarray:
+    """At most ``number`` of the vectors, taken in order, of which no two have a cosine of ``limit`` or more."""
+    taken = [0]
+    for i in range(1, len(units)):
+        if len(taken) == number:
+            break
+        if (units[taken] @ units[i]).max() < limit:
+            taken.append(i)
+    return units[taken]
+
+
 def near_duplicates(
     vectors: DataFrame, cosine: float = 0.95, pivots: int = 128, nearest: int = 6, shared: int = 3, block: int = 1000
 ) -> DataFrame:
@@ -46,7 +57,9 @@ def near_duplicates(
     non-finite components have no links; nor have vectors of different lengths with each other.  An empty
     table gives an empty result.
 
-    The pivots are at most ``pivots`` of the vectors, drawn by a hash of their ids; every vector is indexed.
+    The pivots are at most ``pivots`` vectors of each length, drawn by a hash of their ids; every vector is indexed.
+    They lie apart by twice the angle of a link or more.  Were there many in one group of near copies, small
+    differences would decide which of them are nearest, and its members would share too few.
     For more vectors take more pivots, so that the lists stay short.
     """
     twice = [F.xxhash64("embedding").alias("h1"), F.xxhash64(F.lit(1), "embedding").alias("h2")]
@@ -56,8 +69,9 @@ def near_duplicates(
         _usable(given).groupBy("embedding").agg(F.min("vec_id").alias("rep"), F.count("*").alias("copies")).select("rep", "copies", "embedding"),
         "vectors",
     )
-    points = distinct.orderBy(F.xxhash64("rep"), "rep").limit(pivots).select("embedding").toPandas()["embedding"]
-    by_size = {n: _units(own) for n, own in points.groupby(points.map(len))}
+    points = distinct.orderBy(F.xxhash64("rep"), "rep").limit(16 * pivots).select("embedding").toPandas()["embedding"]
+    apart = max(2 * cosine**2 - 1, 0.5)
+    by_size = {n: _apart(_units(own), pivots, apart) for n, own in points.groupby(points.map(len))}
 
     def described(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -189,6 +189,17 @@ def test_close_vectors_against_brute_force(spark, block):
     assert embedding_dedup.near_duplicates(table.limit(0)).count() == 0
 
 
+def test_a_group_of_unequal_near_copies_that_holds_a_third_of_the_vectors(spark):
+    rng = np.random.default_rng(11)
+    rows = np.concatenate([rng.standard_normal((800, 64)), rng.standard_normal(64) + 0.1 * rng.standard_normal((400, 64))])
+    table = spark.createDataFrame(list(enumerate(rows.tolist())), "vec_id long, embedding array<double>")
+    found = {r["vec_id"]: r for r in embedding_dedup.near_duplicates(table).collect()}
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    close = np.triu(unit @ unit.T >= 0.95, 1).sum()
+    assert close > 70_000 and 0.9 * 2 * close <= sum(r["n_links"] for r in found.values()) <= 2 * close
+    assert {found[i]["component_id"] for i in range(800, 1200)} == {800}
+
+
 def test_packing_holds_every_token_once(spark, odd_texts):
     tokenizer = file("byte_bpe_50k.json").decode()
     ids = packing.token_ids(tokenizer)
