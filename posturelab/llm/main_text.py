@@ -26,6 +26,8 @@ BOILERPLATE_WORDS = frozenset(
     "nav navbar navigation menu breadcrumb breadcrumbs sidebar widget related recommended share sharing social newsletter subscribe "
     "signup login comment comments reply replies discussion footer masthead pagination pager toolbar alert disclaimer".split()
 )
+#: Those of them whose blocks are often longer than the article.
+LONG_WORDS = frozenset("cookie cookies consent disclaimer comment comments reply replies discussion related recommended".split())
 ARTICLE_WORDS = frozenset("article content post entry story main body text".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE_TAGS = frozenset(
@@ -43,10 +45,55 @@ _PUNCTUATION = re.compile(r"[.,;:!?…。，、]")
 
 
 class Element:
-    __slots__ = ("tag", "parent", "path", "dropped", "article")
+    __slots__ = ("tag", "parent", "path", "dropped", "article", "mark")
 
-    def __init__(self, tag: str, parent: Element | None, path: int, dropped: bool, article: bool):
-        self.tag, self.parent, self.path, self.dropped, self.article = tag, parent, path, dropped, article
+    def __init__(self, tag: str, parent: Element | None, path: int, dropped: bool, article: bool, mark: Mark | None = None):
+        self.tag, self.parent, self.path, self.dropped, self.article, self.mark = tag, parent, path, dropped, article, mark
+
+
+class Mark:
+    """An element with listed words in its names; ``outer`` is the nearest one around it."""
+
+    __slots__ = ("outer", "words", "long", "own", "size", "article", "open", "dropped")
+
+    def __init__(self, outer: Mark | None, words: frozenset[str], long: bool):
+        self.outer, self.words, self.long = outer, words, long
+        self.own = self.size = 0
+        self.article = self.dropped = False
+        self.open: frozenset[frozenset[str]] = frozenset()
+
+
+def _drop_marked(marks: list[Mark], out: list[tuple[Element, str]], free_article: bool) -> None:
+    """Decides which marked elements are boilerplate, and drops what they hold.
+
+    A listed word may also describe a page's layout, as in ``has-sidebar``.  So it does not count on an element
+    that holds an article element.  On a page without one elsewhere, it does not count either on an element, or on
+    all elements marked by the same words together, that hold most of the text.
+    """
+    total = 0
+    for node, text in out:
+        if not node.dropped:
+            size = len(text.strip())
+            total += size
+            if node.mark:
+                node.mark.own += size
+    for mark in reversed(marks):  # inner ones first
+        mark.size += mark.own
+        if mark.outer:
+            mark.outer.size += mark.size
+            mark.outer.article |= mark.article
+    together: dict[frozenset[str], int] = {}
+    for mark in marks:
+        around = mark.outer.open if mark.outer else frozenset()
+        layout = mark.article or (not free_article and not mark.long and 2 * mark.size > total)
+        mark.open = around if layout else around | {mark.words | {"long"} if mark.long else mark.words}
+        for words in mark.open:
+            together[words] = together.get(words, 0) + mark.own
+    layouts = {w for w, size in together.items() if not free_article and "long" not in w and 2 * size > total}
+    for mark in marks:
+        mark.dropped = not mark.open <= layouts
+    for node, _ in out:
+        node.dropped = node.dropped or bool(node.mark and node.mark.dropped)
 
 
 def text_nodes(html: str) -> list[tuple[Element, str]]:
@@ -54,6 +101,8 @@ def text_nodes(html: str) -> list[tuple[Element, str]]:
     paths: dict[tuple[int, str], int] = {}
     here = Element("", None, 0, False, False)
     out: list[tuple[Element, str]] = []
+    marks: list[Mark] = []
+    free_article = False
     at, size = 0, len(html)
     while at < size:
         found = _MARKUP.search(html, at)
@@ -85,20 +134,31 @@ def text_nodes(html: str) -> list[tuple[Element, str]]:
             node = node.parent
         if last:
             here = last.parent
-        words = {w for names in _NAMES.findall(found[3]) for w in _WORDS.findall("".join(names).lower())}
+        names = [n.lower() for own in _NAMES.findall(found[3]) for n in "".join(own).split()]
+        words = {w for name in names for w in _WORDS.findall(name)}
         in_article = here.article
         dropped = here.dropped or tag in BOILERPLATE_TAGS or (tag == "header" and not in_article)
-        if words and tag not in ("html", "body", "article", "main"):
-            dropped = dropped or bool(words & BOILERPLATE_WORDS)
+        listed, mark = words & BOILERPLATE_WORDS, here.mark
+        if tag in ("article", "main"):
+            if not dropped and not listed:
+                free_article = free_article or not mark
+                if mark:
+                    mark.article = True
+        elif listed and not dropped and tag not in ("html", "body"):
+            # A sidebar is told apart from what only has one.
+            mark = Mark(mark, frozenset(listed | {"whole" for n in names if n in listed}), bool(listed & LONG_WORDS) and not words & ARTICLE_WORDS)
+            marks.append(mark)
         article = in_article or tag in ("article", "main")
         path = paths.setdefault((here.path, tag), len(paths) + 1)
         if found[3].endswith("/") and tag in ("svg", "iframe"):
             continue
-        here = Element(tag, here, path, dropped, article or bool(words & ARTICLE_WORDS and tag in ("div", "section")))
+        here = Element(tag, here, path, dropped, article or bool(words & ARTICLE_WORDS and tag in ("div", "section")), mark)
         if tag in RAW_TAGS:  # what looks like markup in here is none
             end = re.compile(rf"</{tag}[^>]*+(?:>|\Z)", re.I).search(html, at)
             at = end.end() if end else size
             here = here.parent
+    if marks:
+        _drop_marked(marks, out, free_article)
     return out
 
 

@@ -152,6 +152,17 @@ def test_main_text_of_a_page(spark):
     assert main_text.main_text("<article><p>Ok.</p></article>") == "Ok."
 
 
+@pytest.mark.parametrize("name", ["content has-sidebar", "post no-comments", "elementor-widget", "layout has-sidebar"])
+def test_listed_words_on_the_wrapper_of_an_article(name):
+    part = "<p>First, there was a river, and it was long.</p><p>Then, at last, the sea came into view; it was blue.</p>"
+    want = "First, there was a river, and it was long. Then, at last, the sea came into view; it was blue."
+    side = "<div class='sidebar'><p>Read this, too.</p></div><div id='comments'><article class='comment'><p>No, never, not at all!</p></article></div>"
+    for inner in (part, f"<article>{part}</article>", part + side, f"<article>{part}</article>{side}"):
+        assert main_text.main_text(f"<body><div class='{name}'>{inner}</div></body>") == want
+    parts = part.replace("<p>", f"<div class='{name}'><p>").replace("</p>", "</p></div>")
+    assert main_text.main_text(f"<body><div>{parts}</div>{side}</body>") == want
+
+
 @pytest.mark.parametrize("split", ["128m", "700b"])
 def test_archives_give_back_every_payload(spark, work_dir, split):
     record = "x\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\nContent-Length: 5\r\n\r\nhello\r\n\r\nWARC/1.1\r\nboo"  # made-up content that looks like records
