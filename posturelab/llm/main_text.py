@@ -3,7 +3,8 @@
 The path of a text is the chain of tags from the page's root down to it.  Texts of an article share
 few paths and are long and full of punctuation; menus and notices are short.  So text length and
 punctuation are summed up per path, smoothed over the page, and multiplied.  The paths that stand
-out mark the article's element, whose blocks are then taken whole.
+out mark the article's element, whose blocks are then taken whole.  Blocks beside it whose paths stand
+out too belong to the article, with all that lies between.
 """
 
 from __future__ import annotations
@@ -196,17 +197,36 @@ def main_text(html: str | None) -> str:
     top = min(named, key=_depth) if named else max(holding, key=_depth)
     while not named and top.parent and top.tag in INLINE_TAGS | {"p"}:
         top = top.parent
+    # Where a text outside that element stands out by its path, its block is taken too: the child of the nearest
+    # common ancestor that holds it.
+    around = set()
+    node = top
+    while node:
+        around.add(id(node))
+        node = node.parent
+    passing = {e.path for _, e in strong}
     inside: dict[int, bool] = {id(top): True}
-    out = []
-    for node, text in everything:
+    seen = {id(top)}
+    for node, _ in solid:
+        if node.path in passing:
+            block = None
+            while node and id(node) not in seen and id(node) not in around:
+                seen.add(id(node))
+                block, node = node, node.parent
+            if block and id(node) in around and id(node) != id(top):
+                inside[id(block)] = True
+    within = []
+    for node, _ in everything:
         chain, at = [], node
         while at and id(at) not in inside:
             chain.append(id(at))
             at = at.parent
-        within = bool(at) and inside[id(at)]
-        inside.update(dict.fromkeys(chain, within))
-        out.append(text if within and not node.dropped else "\n")
-    return " ".join("".join(out).split())
+        own = bool(at) and inside[id(at)]
+        inside.update(dict.fromkeys(chain, own))
+        # A text right in a common ancestor is a block of its own.
+        within.append(own or (id(node) in around and node.path in passing and not node.dropped))
+    first, last = within.index(True), len(within) - within[::-1].index(True)
+    return " ".join("".join("\n" if e.dropped else t for e, t in everything[first:last]).split())
 
 
 def _depth(node: Element) -> int:

@@ -163,6 +163,16 @@ def test_listed_words_on_the_wrapper_of_an_article(name):
     assert main_text.main_text(f"<body><div>{parts}</div>{side}</body>") == want
 
 
+@pytest.mark.parametrize("tag", ["div", "section"])
+def test_an_article_in_sibling_blocks(tag):
+    long = " ".join(f"<p>Here, in part {i}, the river went on, and it was long.</p>" for i in range(12))
+    short = "<p>Then, at last, the sea came into view; it was wide, and it was blue.</p>"
+    menu = "<div><ul><li><a>Home</a><li><a>News</a></ul></div>"
+    want = " ".join(re.sub("<[^>]*>", " ", f"{long} <h2>The sea</h2> {short}").split())
+    page = f"<body>{menu}<{tag}>{long}</{tag}><h2>The sea</h2><{tag}>{short}</{tag}>{menu}</body>"
+    assert main_text.main_text(page) == want
+
+
 @pytest.mark.parametrize("split", ["128m", "700b"])
 def test_archives_give_back_every_payload(spark, work_dir, split):
     record = "x\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\nContent-Length: 5\r\n\r\nhello\r\n\r\nWARC/1.1\r\nboo"  # made-up content that looks like records
