@@ -2,15 +2,15 @@
 
 Patterns find e-mail addresses, IP addresses, card numbers and phone numbers that are written out in
 full.  The field looks at the other numbers and addresses of the document.  Each is a node with
-potentials from its shape, links to its neighbours, and a link to the last node with the same
+potentials from its shape, links to its neighbours, and a link to another node with the same or similar
 content, however far away.  Messages pass along all links until the labels agree, so a phone number
-that once lacks its plus sign is still found through its other mention.
+that once lacks its plus sign or its country code is still found through its other mention.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -25,6 +25,13 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 #: Numbers and addresses the patterns may have missed: runs without white space that hold a digit or an at sign.
 _TOKEN = re.compile(r"[^\s\d@]*+[\d@]\S*+")
+#: Groups of digits that may be one number: joined by spaces, brackets, dots or dashes.
+_GROUPS = re.compile(r"[0-9]++(?:[ ().-]{1,3}[0-9]++)+")
+_GROUP = re.compile(r"[0-9]+")
+#: A phone number may lack what comes before its last digits, but this many must be there.
+_LOCAL_DIGITS = 7
+#: Log-odds against a label that the patterns have not given to a shape: a miss says no more than this.
+_MISSED = -3.0
 _EDGES = " \t,;:!?\"'()[]{}<>|#*$%&."
 _DIGITS = re.compile(r"[0-9]")
 
@@ -84,17 +91,68 @@ def _shape(token: str) -> tuple[int, ...]:
     )
 
 
-def _content(token: str) -> str:
-    """Equal for two tokens that say the same: their digits, or the address in lower case."""
-    return token.lower() if "@" in token or any(c.isalpha() for c in token) else _digits(token)
+class Mentions:
+    """Numbers that the patterns have found in a document, to recognise them in other spellings."""
+
+    def __init__(self, text: str, spans: Iterable[tuple[int, int, int]]):
+        self.cards: set[str] = set()
+        self.phones: dict[str, list[str]] = {}
+        for start, end, label in spans:
+            digits = _digits(text[start:end]) if label in (3, 4) else ""
+            if label == 3:
+                self.cards.add(digits)
+            elif label == 4 and digits not in (same := self.phones.setdefault(digits[-_LOCAL_DIGITS:], [])):
+                same.append(digits)
+
+    def known(self, digits: str) -> str | None:
+        """The found number that ``digits`` stand for: a card number in full, a phone number at least by its last digits."""
+        if digits in self.cards:
+            return digits
+        same = self.phones.get(digits[-_LOCAL_DIGITS:], ())
+        local = digits.lstrip("0")  # zeros take the place of a country code
+        return digits if digits in same else next((p for p in same if len(local) >= _LOCAL_DIGITS and p.endswith(local)), None)
+
+    def content(self, token: str) -> str:
+        """Equal for two tokens that say the same: their digits, or the address in lower case."""
+        if "@" in token or any(c.isalpha() for c in token) or _IP.fullmatch(token) and max(map(len, token.split("."))) <= 3:
+            return token.lower()
+        digits = _digits(token)
+        return self.known(digits) or digits
+
+    def spread(self, text: str) -> Iterator[tuple[int, int]]:
+        """Start and end of found numbers that are written in several groups of digits."""
+        for run in _GROUPS.finditer(text) if self.cards or self.phones else ():
+            groups = [(m.start(), m.end()) for m in _GROUP.finditer(text, run.start(), run.end())]
+            i = 0
+            while i < len(groups):
+                digits, last = "", i
+                for j in range(i, len(groups)):
+                    digits += text[groups[j][0] : groups[j][1]]
+                    if len(digits) > 19:
+                        break
+                    if j > i and self.known(digits):
+                        last = j
+                if last > i:
+                    start, end = groups[i][0], groups[last][1]
+                    opened = text[start:end].count(")") > text[start:end].count("(") and text[start - 1 : start] == "("
+                    yield start - opened, end
+                i = last + 1
 
 
 def nodes(text: str, spans: list[Span]) -> list[tuple[int, int, int]]:
     """Nodes of a document in text order: start, end, and the label the patterns gave (0: none).
 
-    Numbers the patterns have not taken are cut at white space; those inside a match are left out.
+    Numbers the patterns have not taken are cut at white space, unless several groups of digits are together a number
+    found elsewhere; those inside a match are left out.
     """
-    taken = sorted((start, end, kind + 1) for kind, start, end in spans)
+    given = sorted((start, end, kind + 1) for kind, start, end in spans)
+    taken, i = list(given), 0
+    for start, end in Mentions(text, given).spread(text):
+        while i < len(given) and given[i][1] <= start:
+            i += 1
+        if not (i < len(given) and given[i][0] < end):
+            taken.append((start, end, 0))
+    taken.sort()
     out = list(taken)
     i = 0
     for found in _TOKEN.finditer(text):
@@ -107,6 +165,21 @@ def nodes(text: str, spans: list[Span]) -> list[tuple[int, int, int]]:
     return sorted(out)
 
 
+def same_content(text: str, found: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
+    """Pairs of nodes that say the same: each with the last one before it, or with one that the patterns have found."""
+    mentions = Mentions(text, found)
+    contents = [mentions.content(text[a:b]) for a, b, _ in found]
+    labelled = {c: i for i, (c, (_, _, kind)) in enumerate(zip(contents, found)) if kind}
+    last: dict[str, int] = {}
+    out = []
+    for i, (content, (_, _, kind)) in enumerate(zip(contents, found)):
+        other = last.get(content) if kind else labelled.get(content, last.get(content))
+        if other is not None and (kind == 0 or found[other][2]):
+            out.append((other, i))
+        last[content] = i
+    return out
+
+
 class Field:
     """The fitted field: shape potentials by label, potentials of neighbours, and of nodes with equal content."""
 
@@ -116,19 +189,13 @@ class Field:
     def beliefs(self, text: str, found: list[tuple[int, int, int]], rounds: int = 12) -> np.ndarray:
         """Chance of each label for each node, after ``rounds`` of messages along all links."""
         labels = len(KINDS) + 1
-        unknown = [0.0] + [-3.0] * len(KINDS)
+        unknown = [0.0] + [_MISSED] * len(KINDS)
         own = np.array([self.shapes.get(_shape(text[a:b]), unknown) if not k else [0.0] * labels for a, b, k in found])
         for row, (_, _, kind) in zip(own, found):
             if kind:  # what a pattern has found stays
                 row[:] = -30
                 row[kind] = 0
-        last: dict[str, int] = {}
-        skips = []
-        for i, (a, b, _) in enumerate(found):
-            content = _content(text[a:b])
-            if content in last:
-                skips.append((last[content], i))
-            last[content] = i
+        skips = same_content(text, found)
         pairs = np.array([(i, i + 1) for i in range(len(found) - 1)] + skips, np.int64).reshape(-1, 2)
         weight = np.concatenate([np.repeat(self.neighbours[None], len(found) - 1, 0), np.repeat(self.equals[None], len(skips), 0)])
         source, target = np.r_[pairs[:, 0], pairs[:, 1]], np.r_[pairs[:, 1], pairs[:, 0]]
@@ -176,16 +243,13 @@ def fit(docs: DataFrame, sample: int = 5000) -> Field:
             rows = []
             for text in batch["text"]:
                 found = nodes(text, pattern_spans(text))
-                last: dict[str, int] = {}
                 before = None
                 for a, b, kind in found:
                     rows.append((f"shape {' '.join(map(str, _shape(text[a:b])))}", kind, 1))
                     if before is not None:
                         rows.append((f"next {before}", kind, 1))
-                    content = _content(text[a:b])
-                    if content in last:
-                        rows.append((f"same {last[content]}", kind, 1))
-                    before = last[content] = kind
+                    before = kind
+                rows += [(f"same {found[i][2]}", found[j][2], 1) for i, j in same_content(text, found)]
             if rows:
                 yield pd.DataFrame(rows, columns=["what", "kind", "n"]).groupby(["what", "kind"], as_index=False).sum()
 
@@ -197,16 +261,16 @@ def fit(docs: DataFrame, sample: int = 5000) -> Field:
     for what, kind, n in counts:
         table.setdefault(what, np.full(labels, 0.1))[kind] += n
     share = {what: np.log(n / n.sum()) for what, n in table.items()}
-    shapes = {tuple(map(int, what.split()[1:])): list(row) for what, row in share.items() if what.startswith("shape")}
+    # What the patterns miss is not known to be no personal data, however often it occurs.
+    shapes = {tuple(map(int, what.split()[1:])): [row[0], *np.maximum(row[1:], row[0] + _MISSED)] for what, row in share.items() if what.startswith("shape")}
     everywhere = np.log(np.sum([np.full(labels, 0.1), *(n for w, n in table.items() if w.startswith("next"))], 0))
     everywhere -= np.log(np.exp(everywhere).sum())
-    flat = np.zeros(labels)
     # Neighbours: how much likelier a label is beside another than anywhere.  Equal content: labels agree.
     neighbours = np.array([np.clip(share.get(f"next {k}", everywhere) - everywhere, -1, 1) for k in range(labels)])
-    equals = np.array([share.get(f"same {k}", flat) for k in range(labels)])
-    agree = np.where(np.eye(labels, dtype=bool), 0.0, -6.0)
-    equals = np.maximum(agree, np.clip((equals + equals.T) / 2, -6, 0) * (1 - np.eye(labels)))
-    equals[0, 1:] = equals[1:, 0] = -6.0  # a mention the patterns miss must not speak against one they find
+    agree = np.where(np.eye(labels, dtype=bool), 0.0, -8.0)
+    equals = np.array([share.get(f"same {k}", agree[k]) for k in range(labels)])
+    equals = np.maximum(agree, np.clip((equals + equals.T) / 2, -8, 0) * (1 - np.eye(labels)))
+    equals[0, 1:] = equals[1:, 0] = -8.0  # a mention the patterns miss must not speak against one they find
     return Field(shapes, (neighbours + neighbours.T) / 2, equals)
 
 

@@ -249,6 +249,18 @@ def test_personal_data_patterns_and_repeated_mentions(spark):
     assert masked[60] == "see <card> <card> there" and masked[61] is None
 
 
+def test_a_repeated_phone_number_among_many_plain_numbers(spark):
+    # Phone numbers made up for the test.
+    plain = [f"{prose(i, 5)} 2024-01-{i % 28 + 1:02} {prose(i, 3)} {10_000_000_000 + 7919 * i} of {i} and 10 (200) {i}" for i in range(300)]
+    forms = ["1 (017) 555-7713", "10175557713", "(017) 555-7713", "017 555 7713", "1-017-555-7713", "555-7713"]
+    texts = [f"Call +1 (017) 555-7713 now. On 2024-01-05 {prose(i, 4)} {form} {prose(i, 4)} 12 times, 10000000000." for i, form in enumerate(forms)]
+    texts.append("From 10.0.0.1 came 10001 birds.")
+    table = docs(spark, plain + texts)
+    masked = [r["text"] for r in personal_data.masked(table, personal_data.fit(table)).orderBy("doc_id").collect()]
+    assert masked[:300] == plain
+    assert masked[300:] == [t.replace("+1 (017) 555-7713", "<phone>").replace(f, "<phone>") for t, f in zip(texts, forms)] + ["From <ip> came 10001 birds."]
+
+
 def test_licence_families(spark):
     texts = [prose(i, 60) + "\n" + prose(i + 1, 9) for i in range(60)]
     texts += ["Intro.\nReleased under the MIT License.", f"{prose(3, 9)}\nLicensed under the Apache License, Version 2.0.", "my driving license is old and under the bed", None, ""]
