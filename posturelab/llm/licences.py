@@ -63,8 +63,11 @@ def _grams(words: Column) -> Column:
 
 
 def paragraphs(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``paragraph`` (its number from 0) and ``words`` of every line that holds a word."""
-    lines = docs.select("doc_id", F.posexplode(F.split(F.col("text").cast("string"), "\n")).alias("paragraph", "line"))
+    """``doc_id``, ``paragraph`` (its number from 0) and ``words`` of every paragraph that holds a word.
+
+    A paragraph goes on over line breaks, up to an empty line.
+    """
+    lines = docs.select("doc_id", F.posexplode(F.split(F.col("text").cast("string"), r"\n\s*\n")).alias("paragraph", "line"))
     # Behind a generator, the words are found once and not again for each filter on them.
     once = F.explode(F.array(_words(F.col("line")))).alias("words")
     return lines.select("doc_id", "paragraph", once).where(F.size("words") > 0)
@@ -110,41 +113,80 @@ def fit(docs: DataFrame, sample: int = 500) -> LogisticRegressionModel:
     return model
 
 
-def anchors(matching: float) -> list[str]:
-    """Words of which every paragraph holds at least one that matches a notice by the share ``matching``.
+def _plain_words(notice: str) -> list[str]:
+    return re.findall(r"[^\W_]+(?:[.+-][^\W_]+)*", notice.lower())
+
 
-    A word that a paragraph lacks costs the match itself and at least half a word pair.  So only a certain
+def anchors(matching: float) -> list[tuple[str, int, int, int]]:
+    """Words of which every passage that matches a notice by the share ``matching`` holds at least one.
+
+    Each comes with the number of its notice, its place there from 0, and the notice's number of words.  A word
+    that a passage lacks costs the match itself and at least half a word pair.  So only a certain
     number of a notice's words can be missing, and of any one more at least one is there.  Long words that
-    are not common are taken, as few other paragraphs hold them.
+    are not common are taken, as few other passages hold them.
     """
-    out = set()
-    for _, notice in NOTICES:
-        words = re.findall(r"[^\W_]+(?:[.+-][^\W_]+)*", notice.lower())
+    out = []
+    for number, (_, notice) in enumerate(NOTICES):
+        words = _plain_words(notice)
         grams = len(set(words)) + len(set(zip(words, words[1:])))
         missing = int((1 - matching) * grams / 1.5)
-        out.update(sorted(set(words), key=lambda w: (w in COMMON, -len(w), w))[: missing + 1])
-    return sorted(out)
+        chosen = sorted(set(words), key=lambda w: (w in COMMON, -len(w), w))[: missing + 1]
+        out += [(word, number, place, len(words)) for place, word in enumerate(words) if word in chosen]
+    return out
+
 
+def passages(docs: DataFrame, matching: float) -> DataFrame:
+    """Passages that may be a notice: ``doc_id``, ``paragraph``, ``notice`` (its number), ``words`` and ``around``.
 
-def scan(docs: DataFrame, model: LogisticRegressionModel, sure: float = 0.6, matching: float = 0.75) -> DataFrame:
+    A passage is laid so that an anchor has the same place in it as in the notice, and is as long as the notice,
+    wherever the paragraph's lines break and whatever else it says.  ``around`` goes on for a quarter of that length on
+    both sides, for notices with words put in.
+    """
+    known = anchors(matching)
+    names = sorted({word for word, *_ in known})
+    reach = max(size + size // 4 for *_, size in known)
+    possible = paragraphs(docs).where(F.arrays_overlap("words", F.array(*map(F.lit, names))))
+    places = F.filter(F.transform("words", lambda w, i: F.when(w.isin(names), i)), lambda i: i.isNotNull())
+    near = F.transform(places, lambda i: F.struct(
+        F.element_at("words", i + 1).alias("word"), F.least(i, F.lit(reach)).alias("before"),
+        F.slice("words", F.greatest(i - reach, F.lit(0)) + 1, F.lit(2 * reach + 1)).alias("near"),
+    ))
+    hits = possible.select("doc_id", "paragraph", F.inline(near))
+    rows = ", ".join(f"('{word}', {number}, {place}, {size})" for word, number, place, size in known)
+    table = docs.sparkSession.sql(f"select * from values {rows} as t(word, notice, place, size)")
+
+    def cut(slack: Column) -> Column:
+        begin = F.col("before") - F.col("place") - slack
+        end = F.col("before") - F.col("place") + F.col("size") + slack
+        begin = F.greatest(begin, F.lit(0))
+        return F.slice("near", begin + 1, end - begin)
+
+    return hits.join(F.broadcast(table), "word").select(
+        "doc_id", "paragraph", "notice", cut(F.lit(0)).alias("words"), cut(F.floor(F.col("size") / 4).cast("int")).alias("around")
+    )
+
+
+def scan(docs: DataFrame, model: LogisticRegressionModel, sure: float = 0.6, matching: float = 0.6) -> DataFrame:
     """Licence notices of the documents: ``doc_id``, ``paragraph``, ``family``, ``probability`` and ``match``.
 
-    ``match`` is the largest share of word pairs of a notice of the family that the paragraph holds; only
-    paragraphs with a probability of at least ``sure`` and a match of at least ``matching`` are returned.  Null
-    and empty texts have no paragraphs.
+    There is one row for each family that a paragraph names.  ``match`` is the share of a notice's words and word
+    pairs that the passage holds; only passages with a probability of at least ``sure`` and a match of at least
+    ``matching`` count.  Null and empty texts have no paragraphs.
     """
     names = F.array(*map(F.lit, FAMILIES))
-    possible = paragraphs(docs).where(F.arrays_overlap("words", F.array(*map(F.lit, anchors(matching)))))
-    scored = model.transform(_featured(possible)).where("prediction > 0")
-    likely = scored.select(
-        "doc_id", "paragraph", "grams",
+    templates = ", ".join(f"({number}, '{family}', '{text}')" for number, (family, text) in enumerate(NOTICES))
+    notices = docs.sparkSession.sql(f"select * from values {templates} as t(notice, own, text)").select(
+        "notice", "own", F.array_distinct(_grams(_words(F.col("text")))).alias("wanted")
+    )
+    share = F.size(F.array_intersect("wanted", _grams(F.col("around")))) / F.size("wanted")
+    alike = passages(docs, matching).join(F.broadcast(notices), "notice").withColumn("match", share).where(F.col("match") >= matching)
+    scored = model.transform(_featured(alike)).select(
+        "doc_id", "paragraph", "own", "match",
         F.element_at(names, F.col("prediction").cast("int") + 1).alias("family"),
         F.element_at(vector_to_array("probability"), F.col("prediction").cast("int") + 1).alias("probability"),
-    ).where(F.col("probability") >= sure)
-    templates = _notices(docs.sparkSession).groupBy("family").agg(F.collect_list(_grams(F.col("words"))).alias("notices"))
-    share = F.array_max(F.transform("notices", lambda n: F.size(F.array_intersect(n, F.col("grams"))) / F.size(F.array_distinct(n))))
-    return likely.join(F.broadcast(templates), "family").withColumn("match", share).where(F.col("match") >= matching).select(
-        "doc_id", "paragraph", "family", "probability", "match"
+    )
+    return scored.where((F.col("family") == F.col("own")) & (F.col("probability") >= sure)).groupBy("doc_id", "paragraph", "family").agg(
+        F.max("probability").alias("probability"), F.max("match").alias("match")
     )
 
 

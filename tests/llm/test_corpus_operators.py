@@ -277,6 +277,33 @@ def test_reserved_rights_are_a_notice_though_the_corpus_often_has_them(spark):
     assert found == {i: ["proprietary"] if i % 5 == 0 else [] for i in range(60)}
 
 
+#: Usual notices as they appear in files, and lines that only sound like one (made up for the test).
+LABELLED = [
+    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy"),
+    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files (the \"Software\"), to deal\nin the Software without restriction"),
+    ("bsd", "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:"),
+    ("bsd", "# Redistribution and use in source and\n# binary forms, with or without\n# modification, are permitted provided\n# that the following conditions are met:"),
+    ("gpl", "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General Public License as published by\nthe Free Software Foundation, either version 3 of the License, or"),
+    ("apache", " * Licensed under the Apache License, Version 2.0 (the \"License\");\n * you may not use this file except in compliance with the License."),
+    ("cc-by-sa", "This work is licensed under a Creative Commons\nAttribution-ShareAlike 4.0 International License."),
+    ("mit", "This project is released under the MIT License."),
+    (None, "My driving license is old and was released under the bed."),
+    (None, "Permission was granted to any person to walk along the river, free of charge."),
+    (None, "The terms of the general public are free, as published by the valley."),
+    (None, "All rights of way are reserved for birds."),
+    (None, "Stone and wood in source and binary rivers, with or without light, are permitted."),
+]
+
+
+def test_wrapped_notices_and_lines_that_only_sound_like_one(spark):
+    texts = [prose(i, 60) + "\n" + prose(i + 1, 9) for i in range(60)]
+    texts += [f"{prose(i, 30)}\n{text}\n{prose(i + 1, 30)}" for i, (_, text) in enumerate(LABELLED)] + [text for _, text in LABELLED]
+    table = docs(spark, texts)
+    found = {r["doc_id"]: r["families"] for r in licences.by_document(table, licences.scan(table, licences.fit(table))).collect()}
+    want = [[]] * 60 + 2 * [[family] if family else [] for family, _ in LABELLED]
+    assert {i: (f, texts[i]) for i, f in found.items() if f != want[i]} == {}
+
+
 def test_repeated_words_against_brute_force():
     rnd = random.Random(9)
     for _ in range(300):
