@@ -2,9 +2,8 @@
 
 A logistic regression over hashed word n-grams tells the licence families apart.  It is trained on
 notices of each family, whole and in part, and on paragraphs of the corpus itself as the class
-``unknown``.  A prediction counts only if its probability passes a cutoff, taken so that paragraphs of
-the corpus without licence words stay unknown, and if the paragraph holds enough of a notice of that
-family, word for word.  All steps are DataFrame operations that run in the JVM.
+``unknown``.  A prediction counts only if its probability passes a fixed cutoff, and if the passage
+holds enough of a notice of that family, word for word.  All steps are DataFrame operations that run in the JVM.
 """
 
 from __future__ import annotations
