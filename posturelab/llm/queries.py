@@ -12,7 +12,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from posturelab.llm import byte_bpe, embedding_dedup, licences, main_text, packing, personal_data, quality, simhash, toxicity, warc
+from posturelab.llm import (
+    byte_bpe, embedding_dedup, licences, main_text, packing, periodic_runs, personal_data, quality, simhash, token_files, toxicity, warc,
+    whitening,
+)
 from posturelab.workspace import new_run_dir
 
 
@@ -98,3 +101,37 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
     )
+
+
+def word_runs(docs: DataFrame) -> DataFrame:
+    """Number of periodic runs of every document, its longest one, and digests of all runs and of the text without repetitions."""
+    found = periodic_runs.detect(docs, least=12)
+    # The longest run; of equally long ones the first, then the one of the smallest period.
+    first = F.array_min(F.transform("runs", lambda r: F.struct((-r["length"]).alias("shorter"), r["start"], r["period"])))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return found.withColumn("first", first).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), F.col("first.start").alias("start"),
+        (-F.col("first.shorter")).alias("length"), F.col("first.period").alias("period"),
+        F.expr("-1000 * first.shorter div first.period").alias("exponent_milli"),
+        digest(F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), "")).alias("runs_sha256"),
+        digest(F.col("collapsed")).alias("collapsed_sha256"),
+    )
+
+
+def token_file_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the token ids of all documents to compressed files, and lists what is read back."""
+    folder = new_run_dir(spark, "token-files")
+    token_files.write(_table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json").decode(), folder, end_id=2)
+    return token_files.read(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding along the eight main components, each scaled to variance one."""
+    white, found = whitening.whiten(_table(spark, tables_dir, "embeddings"), components=8)
+    explained = found.variances / found.total if found and found.total else []
+    return white.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(found.n if found else 0).cast("long").alias("n"), "deviation", "whitened",
+        F.try_element_at(F.lit([float(e) for e in explained]).cast("array<double>"), F.col("at") + 1).alias("explained"),
+        F.lit(found.identity_error if found else 0.0).alias("identity_error"),
+    )
