@@ -24,6 +24,8 @@ last occurrence of a name.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import add, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,21 +52,18 @@ def parse_body(value: Column) -> Column:
     return F.from_json(value, "map<string,string>", JSON_OPTIONS)
 
 
-def _number(text: Column, target: str) -> Column:
-    """Integer value of a field's text, truncated toward zero; null when it is not a number in range.
+def _exact_number(text: Column) -> Column:
+    """Value of a field's text as a long, truncated toward zero; null when it is not a number in range.
 
-    Plain integers take the fast string-to-integer cast; anything else (fractions,
-    exponents) goes through an exact decimal.  A double shows the magnitude first:
-    numbers below 1 read as 0, and a huge exponent never reaches the decimal, which
-    would spell out all its digits.
+    A double shows the magnitude first: numbers below 1 read as 0, and a huge exponent never reaches the
+    exact decimal, which would spell out all its digits.
     """
     size = F.abs(text.try_cast("double"))
-    exact = (
+    return (
         F.when(size < 1, F.when(text.rlike(_NUMBER), F.lit(0)))
-        .when(size < 1e20, text.try_cast(_NUMBER_TYPE).try_cast(target))
-        .cast(target)
+        .when(size < 1e20, text.try_cast(_NUMBER_TYPE).try_cast("bigint"))
+        .cast("bigint")
     )
-    return F.coalesce(text.try_cast(target), exact)
 
 
 def with_decode(df: DataFrame, value_col: str = "value", fields: Sequence[str] = READING_FIELDS) -> DataFrame:
@@ -89,35 +88,52 @@ def with_decode(df: DataFrame, value_col: str = "value", fields: Sequence[str] =
         F.reverse(F.map_keys("_body")).alias("_keys_last_first"),
         F.reverse(F.map_values("_body")).alias("_values_last_first"),
     )
-    texts = parsed.select(
+    places = parsed.select(
+        *cols,
+        "_body",
+        "_values_last_first",
+        *[F.array_position("_keys_last_first", F.lit(n)).cast("int").alias(f"_place_{n}") for n in READING_FIELDS],
+    )
+    # Names are compared one by one only where there are more of them than known ones that were found.
+    found = reduce(add, [F.when(F.col(f"_place_{n}") > 0, 1).otherwise(0) for n in READING_FIELDS])
+    others = F.size(F.array_except(F.map_keys(body), F.array(*[F.lit(f) for f in READING_FIELDS]))) > 0
+    texts = places.select(
         *cols,
         body.isNull().alias("_malformed"),
-        (F.size(F.array_except(F.map_keys(body), F.array(*[F.lit(f) for f in READING_FIELDS]))) > 0).alias("_unknown"),
-        *[
-            F.get(F.col("_values_last_first"), (F.array_position(F.col("_keys_last_first"), F.lit(n)) - F.lit(1)).cast("int"))
-            .alias(f"_text_{n}")
-            for n in fields
-        ],
+        F.when(F.size("_values_last_first") != found, others).otherwise(F.lit(False)).alias("_unknown"),
+        *[F.get("_values_last_first", F.col(f"_place_{n}") - 1).alias(f"_text_{n}") for n in fields],
+    )
+    # Nearly all numbers are plain integers, which the string cast takes.  Rows with any other text go through the exact
+    # rules, as one function over an array: spelled out for each field, they would make the generated method too
+    # large for the JVM to compile.
+    kind = {n: "bigint" if n == "time" else "int" for n in fields}
+    plain = texts.select(
+        *cols,
+        "_malformed",
+        "_unknown",
+        *[f"_text_{n}" for n in fields],
+        *[F.coalesce(F.col(f"_text_{n}") == F.lit(""), F.lit(True)).alias(f"_blank_{n}") for n in fields],
+        *[F.col(f"_text_{n}").try_cast(kind[n]).alias(f"_plain_{n}") for n in fields],
     )
-    numbers = texts.select(
+    odd = reduce(or_, [~F.col(f"_blank_{n}") & F.col(f"_plain_{n}").isNull() for n in fields])
+    exact = plain.withColumn("_exact", F.when(odd, F.transform(F.array(*[f"_text_{n}" for n in fields]), _exact_number)))
+    numbers = exact.select(
         *cols,
         "_malformed",
         "_unknown",
-        *[(F.col(f"_text_{n}").isNull() | (F.col(f"_text_{n}") == F.lit(""))).alias(f"_blank_{n}") for n in fields],
-        *[_number(F.col(f"_text_{n}"), "bigint" if n == "time" else "int").alias(f"_num_{n}") for n in fields],
+        *[f"_blank_{n}" for n in fields],
+        *[F.coalesce(f"_plain_{n}", F.get("_exact", F.lit(i)).try_cast(kind[n])).alias(f"_num_{n}") for i, n in enumerate(fields)],
     )
-    any_bad = None
-    for n in fields:
-        bad = ~F.col(f"_blank_{n}") & F.col(f"_num_{n}").isNull()
-        any_bad = bad if any_bad is None else any_bad | bad
+    any_bad = reduce(or_, [~F.col(f"_blank_{n}") & F.col(f"_num_{n}").isNull() for n in fields])
     reason = (
         F.when(F.col("_malformed"), F.lit(MALFORMED))
         .when(F.col("_unknown"), F.lit(UNKNOWN_FIELD))
         .when(any_bad, F.lit(BAD_VALUE))
     )
+    defaulted = F.array_compact(F.array(*[F.when(F.col(f"_blank_{n}"), F.lit(n)) for n in fields]))
     decoded = F.struct(
         reason.alias("reason"),
-        F.array_compact(F.array(*[F.when(F.col(f"_blank_{n}"), F.lit(n)) for n in fields])).alias("defaulted"),
+        F.when(reduce(or_, [F.col(f"_blank_{n}") for n in fields]), defaulted).otherwise(F.array().cast("array<string>")).alias("defaulted"),
         *[
             F.when(F.col(f"_blank_{n}"), F.lit(0).cast("bigint" if n == "time" else "int")).otherwise(F.col(f"_num_{n}")).alias(n)
             for n in fields

@@ -280,7 +280,7 @@ def live_topic_alerts(spark, tables_dir):
     V.end_input(stored.agg(F.max("kafka_ts").alias("kafka_ts")), tables)
     for query in V.run_alerts(spark, records, tables):
         query.awaitTermination()
-    return V.notification_log(tables)
+    return V.notification_log(tables).drop("sent")
 
 
 # ------------------------------------------------------------ reports

@@ -68,33 +68,44 @@ def outbox_rows(notifications: DataFrame, mqtt_topic: str = DEFAULT_MQTT_TOPIC,
     return push_outbox_rows(notifications, title).unionByName(mqtt_outbox_rows(notifications, mqtt_topic, title))
 
 
-def cool_down(summaries: DataFrame, cooldown_ms: int = 1_800_000) -> DataFrame:
-    """The alerts that are sent if a user gets at most one per ``cooldown_ms``, with the number held back before each.
-
-    ``summaries`` are those of arrival batches.  A user's first alert is sent, and each later one that starts at least
-    ``cooldown_ms`` after the last one sent.
+def _spaced(alerts: DataFrame, cooldown_ms: int) -> DataFrame:
+    """Of each user's ``alerts``, the first and then each that starts ``cooldown_ms`` or more after the last one taken.
 
-    An alert that follows the one before it by the cool-down or more is always sent, so a user's alerts are
-    cut there into spells, which can be worked through apart.
+    Adds ``number``, the alert's place among all of the user's.  An alert that follows the one before it by the
+    cool-down or more is always taken, so a user's alerts are cut there into spells, which can be worked through apart.
     """
-    columns = ["user_id", "batch_start_ms", "grade", "posture_id", "recommendation"]
     by_time = Window.partitionBy("user_id").orderBy("batch_start_ms")
     rested = F.col("batch_start_ms") - F.lag("batch_start_ms").over(by_time) >= cooldown_ms
-    alerts = (
-        alert_filter(summaries)
-        .select(*columns, F.row_number().over(by_time).cast("bigint").alias("number"), rested.alias("rested"))
-        .withColumn("spell", F.count_if("rested").over(by_time))
-    )
+    spells = alerts.select("*", F.row_number().over(by_time).cast("bigint").alias("number"), rested.alias("rested"))
+    spells = spells.withColumn("spell", F.count_if("rested").over(by_time))
 
-    def sent(spell: pd.DataFrame) -> pd.DataFrame:
+    def taken(spell: pd.DataFrame) -> pd.DataFrame:
         spell = spell.sort_values("batch_start_ms")
         starts, chosen, at = spell["batch_start_ms"].to_numpy(), [], 0
         while at < len(starts):
             chosen.append(at)
             at = int(np.searchsorted(starts, starts[at] + cooldown_ms))
-        return spell.iloc[chosen][[*columns, "number"]]
+        return spell.iloc[chosen].drop(columns=["rested", "spell"])
+
+    return spells.groupBy("user_id", "spell").applyInPandas(taken, spells.drop("rested", "spell").schema)
+
+
+def cool_down(summaries: DataFrame, cooldown_ms: int = 1_800_000) -> DataFrame:
+    """The alerts that are sent if a user gets at most one per ``cooldown_ms``, with the number held back before each.
 
-    schema = "user_id BIGINT, batch_start_ms BIGINT, grade STRING, posture_id INT, recommendation STRING, number BIGINT"
-    kept = alerts.groupBy("user_id", "spell").applyInPandas(sent, schema)
-    before = F.lag("number", 1, 0).over(by_time)
+    ``summaries`` are those of arrival batches.  A user's first alert is sent, and each later one that starts at least
+    ``cooldown_ms`` after the last one sent.
+    """
+    columns = ["user_id", "batch_start_ms", "grade", "posture_id", "recommendation"]
+    kept = _spaced(alert_filter(summaries).select(*columns), cooldown_ms)
+    before = F.lag("number", 1, 0).over(Window.partitionBy("user_id").orderBy("batch_start_ms"))
     return kept.select(*columns, (F.col("number") - before - 1).alias("held_back"))
+
+
+def sent_after(alerts: DataFrame, last_sent: DataFrame, cooldown_ms: int) -> DataFrame:
+    """``user_id`` and ``batch_start_ms`` of the alerts that :func:`cool_down` sends, going on from earlier ones.
+
+    ``last_sent`` has the last alert sent to each user so far; it is returned too.  All of ``alerts`` start later.
+    """
+    key = ["user_id", "batch_start_ms"]
+    return _spaced(last_sent.select(*key).union(alerts.select(*key)), cooldown_ms).select(*key)

@@ -7,7 +7,8 @@ micro-batch converges).  Readers resolve the folders:
 * :class:`KeyedTable` keeps, per key, the row of the latest version (later writes
   replace earlier ones, as an upsert would);
 * :class:`InsertOnceTable` keeps, per key, the row written first (a record already
-  present is never added again, as an append-only log with unique ids).
+  present is never added again, as an append-only log with unique ids);
+* :class:`StepTable` is written anew as a whole by every step of a stream, from what the step before left.
 
 Readers resolve with one grouped aggregate per key, and the shuffle is keyed by the
 table key.  A long-running stream writes one folder per micro-batch;
@@ -153,3 +154,37 @@ class InsertOnceTable:
             .select(*[F.col(c) if c in self.key else F.col(f"_row.{c}").alias(c) for c in self.columns])
         )
         return seeded.unionByName(appended)
+
+
+class StepTable:
+    """What a stream carries from one micro-batch to the next, as a table that each micro-batch writes anew.
+
+    A repeated micro-batch starts again from what the one before it left.  Versions that are two steps old and were
+    written by this object are removed, so the table takes as much room as its present content.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
+        self._own: list[int] = []
+
+    def before(self, batch_id: int) -> DataFrame:
+        """The version of the preceding micro-batch; empty before the first one."""
+        if not batch_id:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(_batch_path(self.path, batch_id - 1))
+
+    def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Writes the version of this micro-batch and returns it as written."""
+        path = _batch_path(self.path, batch_id)
+        rows.write.mode("overwrite").parquet(path)
+        if batch_id not in self._own:
+            self._own.append(batch_id)
+        return self.spark.read.schema(self.schema).parquet(path)
+
+    def forget(self, batch_id: int) -> None:
+        """Removes the versions written by this object that no micro-batch from ``batch_id`` on reads."""
+        jvm = self.spark.sparkContext._jvm
+        for old in [b for b in self._own if b < batch_id - 1]:
+            path = jvm.org.apache.hadoop.fs.Path(_batch_path(self.path, old))
+            path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+            self._own.remove(old)
