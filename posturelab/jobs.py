@@ -27,7 +27,7 @@ from posturelab.plans import ingest as I
 from posturelab.sources import archive as src
 from posturelab.streaming import alerts as T
 from posturelab.streaming import live as V
-from posturelab.workspace import new_run_dir, stage
+from posturelab.workspace import new_run_dir
 
 
 def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -177,12 +177,7 @@ def posture_alert_backfill(spark, tables_dir):
 
 
 def _archive_stream(spark, tables_dir):
-    # One archive file replayed: spread each micro-batch over the cores before decoding.
-    try:
-        cores = spark.sparkContext.defaultParallelism
-    except Exception:  # a session without a SparkContext (Spark Connect)
-        cores = None
-    return T.message_stream(spark, src.table_glob(tables_dir, "chair_messages"), min_partitions=cores)
+    return T.message_stream(spark, src.table_glob(tables_dir, "chair_messages"))
 
 
 def _run_alert_stream(spark, tables_dir, **kwargs) -> T.AlertStreamTables:
@@ -206,11 +201,11 @@ def posture_alert_stream(spark, tables_dir):
 
 
 def stream_batch_summary(spark, tables_dir):
-    return T.batch_summaries(_run_alert_stream(spark, tables_dir, quarantine=False))
+    return T.batch_summaries(_run_alert_stream(spark, tables_dir, quarantine=False, keep_history=False))
 
 
 def stream_posture_counts(spark, tables_dir):
-    return T.batch_posture_counts(_run_alert_stream(spark, tables_dir, quarantine=False))
+    return T.batch_posture_counts(_run_alert_stream(spark, tables_dir, quarantine=False, keep_history=False))
 
 
 def stream_fan_out(spark, tables_dir, mqtt_topic: str = DEFAULT_MQTT_TOPIC):
@@ -218,16 +213,19 @@ def stream_fan_out(spark, tables_dir, mqtt_topic: str = DEFAULT_MQTT_TOPIC):
 
 
 def stream_current_posture(spark, tables_dir):
-    return T.current_posture(_run_alert_stream(spark, tables_dir, quarantine=False))
+    return T.current_posture(_run_alert_stream(spark, tables_dir, quarantine=False, keep_history=False))
 
 
 def stream_alert_counts_daily(spark, tables_dir):
-    return T.alert_counts_daily(_run_alert_stream(spark, tables_dir, quarantine=False))
+    return T.alert_counts_daily(_run_alert_stream(spark, tables_dir, quarantine=False, keep_history=False))
 
 
 def sink_history_upsert(spark, tables_dir):
-    tables = _run_alert_stream(spark, tables_dir, quarantine=False)
-    return stage(T.history(tables, _history(spark, tables_dir)), "posture-history")
+    """The stored posture history, kept current by the stream."""
+    tables = T.alert_stream_tables(spark, new_run_dir(spark, "posture-history"))
+    tables.history.seed(_history(spark, tables_dir).withColumn("removed", F.lit(False)))
+    T.run_alert_stream(spark, _archive_stream(spark, tables_dir), tables, quarantine=False)
+    return T.history(tables)
 
 
 def stream_rejections(spark, tables_dir):
@@ -258,7 +256,7 @@ def stream_sitting_sessions(spark, tables_dir):
 
 def alert_cooldown_stream(spark, tables_dir, cooldown_ms: int = 1_800_000):
     """Alerts of the stream, at most one per user and half hour."""
-    tables = _run_alert_stream(spark, tables_dir, quarantine=False)
+    tables = _run_alert_stream(spark, tables_dir, quarantine=False, keep_history=False)
     return A.cool_down(T.batch_summaries(tables), cooldown_ms)
 
 

@@ -83,28 +83,38 @@ class KeyedTable:
         """Stored rows that every later write may replace."""
         self.write(rows, SEED_BATCH)
 
-    def all_versions(self) -> DataFrame:
-        """Every row still to resolve: the latest snapshot and the batches written after it."""
-        snapshots = _snapshot_ids(self.spark, self.path)
-        if not snapshots:
-            return _written(self.spark, self.path, self.schema)
-        last = snapshots[-1]
-        snapshot = self.spark.read.schema(f"{self.schema}, {BATCH_COL} BIGINT").parquet(
-            f"{self.path.rstrip('/')}/{SNAPSHOT_PREFIX}={last}"
-        )
-        return snapshot.unionByName(_written(self.spark, self.path, self.schema, after=last))
-
-    def _resolved(self) -> DataFrame:
+    def all_versions(self, before: int | None = None) -> DataFrame:
+        """Every row still to resolve: the latest snapshot and the batches written after it.
+
+        With ``before``, only batches with a smaller id count.
+        """
+        snapshots = [i for i in _snapshot_ids(self.spark, self.path) if before is None or i < before]
+        if snapshots:
+            last = snapshots[-1]
+            snapshot = self.spark.read.schema(f"{self.schema}, {BATCH_COL} BIGINT").parquet(
+                f"{self.path.rstrip('/')}/{SNAPSHOT_PREFIX}={last}"
+            )
+            rows = snapshot.unionByName(_written(self.spark, self.path, self.schema, after=last))
+        else:
+            rows = _written(self.spark, self.path, self.schema)
+        return rows if before is None else rows.where(F.col(BATCH_COL) < F.lit(before))
+
+    def _resolved(self, before: int | None = None) -> DataFrame:
         rank = F.struct(*[F.coalesce(F.col(c), F.lit(-(2**63)).cast("bigint")) for c in self.order], F.col(BATCH_COL))
         value = F.struct(*[c for c in self.columns if c not in self.key], F.col(BATCH_COL))
-        latest = self.all_versions().groupBy(*self.key).agg(F.max_by(value, rank).alias("_row"))
+        latest = self.all_versions(before).groupBy(*self.key).agg(F.max_by(value, rank).alias("_row"))
         return latest.select(
             *[F.col(c) if c in self.key else F.col(f"_row.{c}").alias(c) for c in self.columns],
             F.col(f"_row.{BATCH_COL}").alias(BATCH_COL),
         )
 
-    def read(self) -> DataFrame:
-        return self._resolved().select(*self.columns)
+    def read(self, before: int | None = None) -> DataFrame:
+        """The present rows, or those before the batch ``before`` was written."""
+        return self._resolved(before).select(*self.columns)
+
+    def seeded(self) -> DataFrame:
+        """The stored rows that :meth:`seed` has written."""
+        return _written(self.spark, self.path, self.schema).where(F.col(BATCH_COL) == F.lit(SEED_BATCH)).select(*self.columns)
 
     def compact(self) -> int | None:
         """Writes the resolved rows, with the batch each came from, as a snapshot of every

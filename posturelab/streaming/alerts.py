@@ -11,6 +11,10 @@ summaries are persisted once and fanned out by ``foreachBatch``: first the summa
 micro-batch id, so a retried or repeated micro-batch replaces its own rows, and the
 checkpoint makes a restart resume after the last committed offsets.
 
+A record may still change an earlier batch, its start time included.  So each micro-batch first compares
+the history before and after its summaries, and writes what differs: the posture history keyed by user and start time, in
+which withdrawn records are marked as removed, and a table of changes for readers that follow it.
+
 Updated summaries that stop alerting write a row without a notification id, which
 withdraws their earlier alert rows from the resolved log and outbox.
 """
@@ -29,7 +33,7 @@ from posturelab.functions.timeutil import epoch_ms, floor_to, utc_date
 from posturelab.operators.events import KEY, accepted, decode_messages, rejected
 from posturelab.operators.summary import counts_from_stats, dominant_of, posture_histogram, preview_from_stats
 from posturelab.sinks.tables import KeyedTable
-from posturelab.sources.archive import MESSAGE_SCHEMA, topic_messages, user_or_default
+from posturelab.sources.archive import HISTORY_SCHEMA, MESSAGE_SCHEMA, topic_messages, user_or_default
 
 SUMMARY_SCHEMA = (
     "user_id BIGINT, batch_start_ms BIGINT, start_time BIGINT, end_time BIGINT, posture_id INT, "
@@ -39,6 +43,11 @@ ALERT_SCHEMA = (
     "user_id BIGINT, batch_start_ms BIGINT, notification_id STRING, start_time BIGINT, end_time BIGINT, "
     "grade STRING, posture_id STRING, recommendation STRING"
 )
+#: The stored history; removed records stay as a mark that hides their earlier versions.
+KEPT_SCHEMA = f"{HISTORY_SCHEMA}, removed BOOLEAN"
+CHANGE_SCHEMA = (
+    "step INT, user_id BIGINT, start_time BIGINT, change STRING, end_time BIGINT, grade STRING, posture_id STRING, recommendation STRING"
+)
 PREVIEW_SCHEMA = "user_id BIGINT, batch_start_ms BIGINT, rank INT, posture_id INT, n BIGINT"
 OUTBOX_ROW_SCHEMA = (
     "user_id BIGINT, batch_start_ms BIGINT, channel STRING, notification_id STRING, topic STRING, payload STRING"
@@ -57,20 +66,17 @@ SESSION_SCHEMA = "user_id BIGINT, session_start_ms BIGINT, session_end_ms BIGINT
 
 
 def message_stream(spark: SparkSession, source_dir: str, glob: str | None = None,
-                   max_files_per_trigger: int | None = None, min_partitions: int | None = None) -> DataFrame:
+                   max_files_per_trigger: int | None = 1000) -> DataFrame:
     """Replay of archive files as a stream, with the declared message schema.
 
-    ``min_partitions`` spreads each micro-batch round-robin over that many tasks
-    before decoding, for replays of a few large files (Parquet splits only at row
-    groups).  Leave it unset when the files already give enough splits.
+    A micro-batch reads at most ``max_files_per_trigger`` files, so a long archive is worked through in portions.
     """
     reader = spark.readStream.schema(MESSAGE_SCHEMA).format("parquet")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.load(source_dir)
-    return stream.repartition(min_partitions) if min_partitions else stream
+    return reader.load(source_dir)
 
 
 def kafka_message_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
@@ -159,6 +165,8 @@ class AlertStreamTables:
     quarantine_path: str
     checkpoint_dir: str
     preview: KeyedTable
+    history: KeyedTable
+    changes: KeyedTable
 
 
 def alert_stream_tables(spark: SparkSession, out_dir: str) -> AlertStreamTables:
@@ -170,14 +178,46 @@ def alert_stream_tables(spark: SparkSession, out_dir: str) -> AlertStreamTables:
         f"{base}/quarantine",
         f"{base}/_checkpoints",
         KeyedTable(spark, f"{base}/counts_preview", PREVIEW_SCHEMA, BATCH_KEY + ("rank",)),
+        KeyedTable(spark, f"{base}/history", KEPT_SCHEMA, ("user_id", "start_time")),
+        KeyedTable(spark, f"{base}/history_changes", CHANGE_SCHEMA, ("step", "user_id", "start_time")),
     )
 
 
-def _fan_out(tables: AlertStreamTables, mqtt_topic: str, title: str, preview_k: int | None = None):
+def _history_changes(tables: AlertStreamTables, updated: DataFrame, batch_id: int) -> DataFrame:
+    """How the summaries ``updated`` by a micro-batch change the history: one row for each key whose record differs.
+
+    Of the summaries that share a user and start time, the one of the latest arrival batch is the record; a row stored
+    before the stream began counts as earlier than all of them.
+    """
+    record = [*history_columns(), "batch_start_ms"]
+    known = tables.summaries.read(before=batch_id).join(updated.select("user_id").distinct(), "user_id", "left_semi")
+    renewed = updated.select(*BATCH_KEY, F.lit(True).alias("renewed"))
+    known = known.join(renewed, list(BATCH_KEY), "left").select(*record, F.lit(True).alias("was"), F.col("renewed").isNull().alias("stays"))
+    stored = tables.history.seeded().select(*history_columns(), F.lit(-(2**63)).alias("batch_start_ms"), F.lit(True).alias("was"), F.lit(True).alias("stays"))
+    rows = updated.select(*record, F.lit(False).alias("was"), F.lit(True).alias("stays")).unionByName(known).unionByName(stored)
+    value = F.struct("end_time", "grade", "posture_id", "recommendation")
+    sides = rows.groupBy("user_id", "start_time").agg(
+        F.max_by(F.when(F.col("was"), value), F.when(F.col("was"), F.col("batch_start_ms"))).alias("before"),
+        F.max_by(F.when(F.col("stays"), value), F.when(F.col("stays"), F.col("batch_start_ms"))).alias("after"),
+    )
+    change = F.when(F.col("before").isNull(), "added").when(F.col("after").isNull(), "removed").otherwise("changed")
+    shown = F.coalesce("after", "before")
+    return sides.where(~F.col("before").eqNullSafe(F.col("after"))).select(
+        F.lit(batch_id + 1).cast("int").alias("step"), "user_id", "start_time", change.alias("change"),
+        *[shown[c].alias(c) for c in ("end_time", "grade", "posture_id", "recommendation")],
+    )
+
+
+def _fan_out(tables: AlertStreamTables, mqtt_topic: str, title: str, preview_k: int | None = None, keep_history: bool = True):
     def write(stats: DataFrame, batch_id: int) -> None:
         summaries = stats.select(*BATCH_KEY, "start_time", "end_time", "counts", "events", *_labels())
         summaries.persist()
         try:
+            if keep_history:
+                changes = _history_changes(tables, summaries, batch_id).persist()
+                tables.history.write(changes.withColumn("removed", F.col("change") == "removed"), batch_id)
+                tables.changes.write(changes, batch_id)
+                changes.unpersist()
             tables.summaries.write(summaries, batch_id)
             alert = is_alert(F.col("grade"))
             nid = notification_id(
@@ -227,13 +267,18 @@ def run_alert_stream(
     processing_time: str | None = None,
     quarantine: bool = True,
     preview_k: int | None = None,
+    keep_history: bool = True,
 ):
     """Starts the alert job (and the quarantine stream); with no ``processing_time`` it
-    processes what is available, then stops.  Returns the started queries."""
+    processes what is available, then stops.  Returns the started queries.
+
+    ``keep_history`` maintains the posture history and its changes, which compares each micro-batch with the earlier
+    summaries of its users.  Rows stored before the first run (``tables.history.seed``) are part of the history.
+    """
     state = arrival_batch_state(stream_events(messages, dedupe_records, arrival_delay))
     writer = (
         state.writeStream.outputMode("update")
-        .foreachBatch(_fan_out(tables, mqtt_topic, title, preview_k))
+        .foreachBatch(_fan_out(tables, mqtt_topic, title, preview_k, keep_history))
         .option("checkpointLocation", f"{tables.checkpoint_dir}/summaries")
     )
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
@@ -253,7 +298,7 @@ def compact_tables(tables: AlertStreamTables) -> None:
     Safe to run beside the stream: a snapshot covers the batches written when it starts,
     and later batches are read on top of it.
     """
-    for table in (tables.summaries, tables.alerts, tables.outbox, tables.preview):
+    for table in (tables.summaries, tables.alerts, tables.outbox, tables.preview, tables.changes):
         table.compact()
 
 
@@ -300,20 +345,14 @@ def outbox(tables: AlertStreamTables) -> DataFrame:
     )
 
 
-def history(tables: AlertStreamTables, stored: DataFrame | None = None) -> DataFrame:
-    """The posture history: stored rows, replaced per (user, start_time) by streamed summaries.
+def history(tables: AlertStreamTables) -> DataFrame:
+    """The posture history as the stream keeps it: one record per user and start time."""
+    return tables.history.read().where(~F.col("removed")).drop("removed")
 
-    When several summaries share a key, the one with the latest arrival batch wins.
-    """
-    latest = current_summaries(tables).select(*history_columns(), "batch_start_ms")
-    rows = latest
-    if stored is not None:
-        rows = stored.select(*history_columns(), F.lit(None).cast("bigint").alias("batch_start_ms")).unionByName(latest)
-    rank = F.coalesce(F.col("batch_start_ms"), F.lit(-(2**63)).cast("bigint"))
-    best = F.max_by(F.struct("end_time", "grade", "posture_id", "recommendation"), rank)
-    return rows.groupBy("user_id", "start_time").agg(best.alias("r")).select(
-        "user_id", "start_time", "r.end_time", "r.grade", "r.posture_id", "r.recommendation"
-    )
+
+def history_changes(tables: AlertStreamTables) -> DataFrame:
+    """Records added, changed or removed by each step of the stream; applied in order they give the history."""
+    return tables.changes.read()
 
 
 def current_posture(tables: AlertStreamTables) -> DataFrame:

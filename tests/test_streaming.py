@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from helpers import BASE_MS, bag, posture_messages
+from helpers import BASE_MS, TEMPLATES, bag, messages, posture_messages, reading
 from posturelab.operators import events as E
 from posturelab.operators import summary as W
 from posturelab.sources.archive import read_messages
@@ -127,3 +127,30 @@ def test_bounded_state_mode_gives_the_same_summaries_in_order(spark, small_dir,
                        arrival_delay="10 minutes")
     expected = W.arrival_batch_summary(E.event_core(m))
     assert bag(T.batch_summaries(tables).collect()) == bag(expected.collect())
+
+
+def test_history_is_right_after_every_step(spark, work_dir):
+    # Made-up readings of one user, as (posture, seconds of arrival, seconds of reading time).
+    steps = [[(3, 10, 10), (4, 130, 130)], [(3, 20, 5), (4, 140, 135), (1, 250, 5)], [(2, 260, 200), (2, 270, 210)]]
+    expected = [
+        [(10, 10, "3"), (130, 130, "4")],
+        [(5, 5, "1"), (130, 135, "4")],  # two batches now begin at 5 seconds; the later one counts
+        [(5, 210, "2"), (130, 135, "4")],
+    ]
+    changes = [
+        {(10, "added"), (130, "added")}, {(5, "added"), (10, "removed"), (130, "changed")}, {(5, "changed")},
+    ]
+    tables = T.alert_stream_tables(spark, f"{work_dir}/job")
+    for step, readings in enumerate(steps):
+        rows = [
+            dict(value=reading(TEMPLATES[pid], BASE_MS + 1000 * sec), offset=10 * step + i, arrival_ms=BASE_MS + 1000 * arrival)
+            for i, (pid, arrival, sec) in enumerate(readings)
+        ]
+        messages(spark, rows).coalesce(1).write.mode("append").parquet(f"{work_dir}/source")
+        for _ in range(2):  # the second run finds nothing new
+            T.run_alert_stream(spark, T.message_stream(spark, f"{work_dir}/source"), tables, quarantine=False)
+        kept = [((r.start_time - BASE_MS) // 1000, (r.end_time - BASE_MS) // 1000, r.posture_id) for r in T.history(tables).collect()]
+        assert sorted(kept) == expected[step]
+        feed = T.history_changes(tables).where(F.col("step") == step + 1).collect()
+        assert {((r.start_time - BASE_MS) // 1000, r.change) for r in feed} == changes[step]
+    assert T.history_changes(tables).count() == sum(map(len, changes))
