@@ -2,9 +2,10 @@
 
 The path of a text is the chain of tags from the page's root down to it.  Texts of an article share
 few paths and are long and full of punctuation; menus and notices are short.  So text length and
-punctuation are summed up per path, smoothed over the page, and multiplied.  The paths that stand
-out mark the article's element, whose blocks are then taken whole.  Blocks beside it whose paths stand
-out too belong to the article, with all that lies between.
+punctuation are summed up per path, smoothed over the page, and multiplied; names that are usual for menus and
+adverts lower the product.  The paths that stand out mark the article's element: the nearest one that holds most
+of them.  Its blocks are taken whole, but for those that are named like a menu and don't stand out.  Blocks beside it
+whose paths stand out too belong to the article, with all that lies between.
 """
 
 from __future__ import annotations
@@ -19,8 +20,12 @@ from pyspark.sql import functions as F
 
 #: Elements that never hold main text.
 BOILERPLATE_TAGS = frozenset(
-    "head title script style noscript template nav footer aside form button select textarea iframe object svg canvas dialog menu".split()
+    "head title script style noscript template footer aside form button select textarea iframe object svg canvas dialog".split()
 )
+#: Elements that seldom hold main text; so do those named by the words below.
+FAINT_TAGS = frozenset("nav menu header".split())
+#: What the score of a text in them is multiplied by.
+FAINT = 0.2
 #: Words in a class, an id or a role that mark menus, adverts, notices, reader comments and the like.
 BOILERPLATE_WORDS = frozenset(
     "ad ads advert advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent notice notices popup modal "
@@ -34,6 +39,8 @@ VOID_TAGS = frozenset("area base br col embed hr img input link meta param sourc
 INLINE_TAGS = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
 )
+#: Elements that hold a part of a text, never all of it.
+TEXT_TAGS = INLINE_TAGS | frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre li ul ol dl dt dd td th tr tbody table figure figcaption".split())
 RAW_TAGS = frozenset("script style textarea title noscript iframe".split())
 #: Tags that a start tag closes if they are open: a new item ends the one before.
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -46,26 +53,27 @@ _PUNCTUATION = re.compile(r"[.,;:!?…。，、]")
 
 
 class Element:
-    __slots__ = ("tag", "parent", "path", "dropped", "article", "mark")
+    __slots__ = ("tag", "parent", "path", "dropped", "faint", "article", "mark")
 
-    def __init__(self, tag: str, parent: Element | None, path: int, dropped: bool, article: bool, mark: Mark | None = None):
-        self.tag, self.parent, self.path, self.dropped, self.article, self.mark = tag, parent, path, dropped, article, mark
+    def __init__(self, tag: str, parent: Element | None, path: int, dropped: bool, faint: bool, article: bool, mark: Mark | None = None):
+        self.tag, self.parent, self.path, self.dropped, self.faint = tag, parent, path, dropped, faint
+        self.article, self.mark = article, mark
 
 
 class Mark:
     """An element with listed words in its names; ``outer`` is the nearest one around it."""
 
-    __slots__ = ("outer", "words", "long", "own", "size", "article", "open", "dropped")
+    __slots__ = ("outer", "words", "long", "own", "size", "article", "open", "dropped", "faint")
 
     def __init__(self, outer: Mark | None, words: frozenset[str], long: bool):
         self.outer, self.words, self.long = outer, words, long
         self.own = self.size = 0
-        self.article = self.dropped = False
+        self.article = self.dropped = self.faint = False
         self.open: frozenset[frozenset[str]] = frozenset()
 
 
 def _drop_marked(marks: list[Mark], out: list[tuple[Element, str]], free_article: bool) -> None:
-    """Decides which marked elements are boilerplate, and drops what they hold.
+    """Decides which marked elements are boilerplate: what is often longer than an article is dropped, all else is faint.
 
     A listed word may also describe a page's layout, as in ``has-sidebar``.  So it does not count on an element
     that holds an article element.  On a page without one elsewhere, it does not count either on an element, or on
@@ -92,15 +100,17 @@ def _drop_marked(marks: list[Mark], out: list[tuple[Element, str]], free_article
             together[words] = together.get(words, 0) + mark.own
     layouts = {w for w, size in together.items() if not free_article and "long" not in w and 2 * size > total}
     for mark in marks:
-        mark.dropped = not mark.open <= layouts
+        mark.faint = not mark.open <= layouts
+        mark.dropped = any("long" in words for words in mark.open - layouts)
     for node, _ in out:
-        node.dropped = node.dropped or bool(node.mark and node.mark.dropped)
+        if node.mark:
+            node.dropped, node.faint = node.dropped or node.mark.dropped, node.faint or node.mark.faint
 
 
 def text_nodes(html: str) -> list[tuple[Element, str]]:
     """Decoded texts of a page in order, each with its element; a block's border is a text of one line break."""
     paths: dict[tuple[int, str], int] = {}
-    here = Element("", None, 0, False, False)
+    here = Element("", None, 0, False, False, False)
     out: list[tuple[Element, str]] = []
     marks: list[Mark] = []
     free_article = False
@@ -138,7 +148,8 @@ def text_nodes(html: str) -> list[tuple[Element, str]]:
         names = [n.lower() for own in _NAMES.findall(found[3]) for n in "".join(own).split()]
         words = {w for name in names for w in _WORDS.findall(name)}
         in_article = here.article
-        dropped = here.dropped or tag in BOILERPLATE_TAGS or (tag == "header" and not in_article)
+        dropped = here.dropped or tag in BOILERPLATE_TAGS
+        faint = here.faint or (tag in FAINT_TAGS and not (tag == "header" and in_article))
         listed, mark = words & BOILERPLATE_WORDS, here.mark
         if tag in ("article", "main"):
             if not dropped and not listed:
@@ -153,7 +164,7 @@ def text_nodes(html: str) -> list[tuple[Element, str]]:
         path = paths.setdefault((here.path, tag), len(paths) + 1)
         if found[3].endswith("/") and tag in ("svg", "iframe"):
             continue
-        here = Element(tag, here, path, dropped, article or bool(words & ARTICLE_WORDS and tag in ("div", "section")), mark)
+        here = Element(tag, here, path, dropped, faint, article or bool(words & ARTICLE_WORDS and tag in ("div", "section")), mark)
         if tag in RAW_TAGS:  # what looks like markup in here is none
             end = re.compile(rf"</{tag}[^>]*+(?:>|\Z)", re.I).search(html, at)
             at = end.end() if end else size
@@ -164,14 +175,15 @@ def text_nodes(html: str) -> list[tuple[Element, str]]:
 
 
 def path_scores(found: list[tuple[Element, str]], width: int = 2) -> np.ndarray:
-    """Fused ratio of each text's path: characters times punctuation per text, smoothed along the page."""
+    """Fused ratio of each text's path: characters times punctuation per text, smoothed along the page, less where names speak against it."""
     path = np.array([e.path for e, _ in found])
     texts = np.bincount(path)
     length = np.bincount(path, [len(t) for _, t in found])
     signs = np.bincount(path, [len(_PUNCTUATION.findall(t)) for _, t in found])
     kernel = np.exp(-np.linspace(-2, 2, 2 * width + 1) ** 2 / 2)
     smooth = lambda x: np.convolve(x, kernel / kernel.sum(), "full")[width:-width]
-    return smooth((length / np.maximum(texts, 1))[path]) * (1 + smooth((signs / np.maximum(texts, 1))[path]))
+    named = np.where([e.faint for e, _ in found], FAINT, 1)
+    return named * smooth((length / np.maximum(texts, 1))[path]) * (1 + smooth((signs / np.maximum(texts, 1))[path]))
 
 
 def main_text(html: str | None) -> str:
@@ -183,7 +195,7 @@ def main_text(html: str | None) -> str:
     scores = path_scores(solid)
     limit = scores.mean() + 0.5 * scores.std() if len(solid) > 2 else 0
     strong = [(s, e) for s, (e, _) in zip(scores, solid) if s >= min(limit, scores.max())]
-    # The article is the nearest element that holds most of what stands out, at best one that is named so.
+    # The article is the nearest element that holds most of what stands out.
     weight: dict[int, float] = {}
     element: dict[int, Element] = {}
     for score, node in strong:
@@ -193,9 +205,8 @@ def main_text(html: str | None) -> str:
             node = node.parent
     total = sum(s for s, _ in strong)
     holding = [element[i] for i, w in weight.items() if w >= 0.6 * total]
-    named = [e for e in holding if e.article]
-    top = min(named, key=_depth) if named else max(holding, key=_depth)
-    while not named and top.parent and top.tag in INLINE_TAGS | {"p"}:
+    top = max(holding, key=_depth)
+    while top.parent and top.tag in TEXT_TAGS:
         top = top.parent
     # Where a text outside that element stands out by its path, its block is taken too: the child of the nearest
     # common ancestor that holds it.
@@ -225,8 +236,19 @@ def main_text(html: str | None) -> str:
         inside.update(dict.fromkeys(chain, own))
         # A text right in a common ancestor is a block of its own.
         within.append(own or (id(node) in around and node.path in passing and not node.dropped))
+    if top.tag in ("body", "html", ""):
+        # Nothing but the page itself holds the article: it begins and ends with paths that stand out, or with a heading.
+        ends = [own and (e.path in passing or _in_heading(e)) and not t.isspace() for own, (e, t) in zip(within, everything)]
+        within = ends if any(ends) else within
     first, last = within.index(True), len(within) - within[::-1].index(True)
-    return " ".join("".join("\n" if e.dropped else t for e, t in everything[first:last]).split())
+    left_out = lambda e: e.dropped or (e.faint and e.path not in passing)
+    return " ".join("".join("\n" if left_out(e) else t for e, t in everything[first:last]).split())
+
+
+def _in_heading(node: Element) -> bool:
+    while node.parent and node.tag in INLINE_TAGS:
+        node = node.parent
+    return node.tag in ("h1", "h2", "h3")
 
 
 def _depth(node: Element) -> int:
