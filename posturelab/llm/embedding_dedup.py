@@ -22,9 +22,9 @@ from posturelab.llm.components import connected_components, forest_labels, whole
 from posturelab.workspace import stage
 
 
-def _units(vectors: pd.Series) -> np.ndarray:
-    """Vectors scaled to length one, in double precision."""
-    rows = np.stack([np.asarray(v, np.float64) for v in vectors])
+def _units(rows: np.ndarray) -> np.ndarray:
+    """Rows scaled to length one, in double precision."""
+    rows = rows.astype(np.float64)
     rows = rows / np.abs(rows).max(1, keepdims=True)  # keeps squares of very large or small numbers in range
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
@@ -47,7 +47,7 @@ def _apart(units: np.ndarray, number: int, limit: float) -> np.ndarray:
 
 
 def near_duplicates(
-    vectors: DataFrame, cosine: float = 0.95, pivots: int = 128, nearest: int = 6, shared: int = 3, block: int = 1000
+    vectors: DataFrame, cosine: float = 0.95, pivots: int | None = None, nearest: int = 5, shared: int = 2, block: int = 1000
 ) -> DataFrame:
     """Links vectors whose cosine is at least ``cosine`` and groups them by their links.
 
@@ -57,29 +57,34 @@ def near_duplicates(
     non-finite components have no links; nor have vectors of different lengths with each other.  An empty
     table gives an empty result.
 
-    The pivots are at most ``pivots`` vectors of each length, drawn by a hash of their ids; every vector is indexed.
+    The pivots are at most ``pivots`` vectors of each length, drawn by a hash of their ids; every vector is indexed.  By
+    default their number grows with the cube root of the table, so that lists stay short and the pivots fit in memory.
     They lie apart by twice the angle of a link or more.  Were there many in one group of near copies, small
     differences would decide which of them are nearest, and its members would share too few.
-    For more vectors take more pivots, so that the lists stay short.
     """
+    # Vectors travel as they are stored and are scaled where they are compared.
+    kind = "float" if vectors.schema["embedding"].dataType.simpleString() == "array<float>" else "double"
+    width = np.dtype(np.float32 if kind == "float" else np.float64)
     twice = [F.xxhash64("embedding").alias("h1"), F.xxhash64(F.lit(1), "embedding").alias("h2")]
-    given = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
+    given = vectors.select("vec_id", F.col("embedding").cast(f"array<{kind}>").alias("embedding"))
     # Equal vectors are one entry of the index, with their number as its weight.
     distinct = stage(
         _usable(given).groupBy("embedding").agg(F.min("vec_id").alias("rep"), F.count("*").alias("copies")).select("rep", "copies", "embedding"),
         "vectors",
     )
-    points = distinct.orderBy(F.xxhash64("rep"), "rep").limit(16 * pivots).select("embedding").toPandas()["embedding"]
+    pivots = pivots or max(128, int(28 * distinct.count() ** (1 / 3)))
+    points = distinct.orderBy(F.xxhash64("rep"), "rep").limit(4 * pivots).select("embedding").toPandas()["embedding"]
     apart = max(2 * cosine**2 - 1, 0.5)
-    by_size = {n: _apart(_units(own), pivots, apart) for n, own in points.groupby(points.map(len))}
+    by_size = {n: _apart(_units(np.stack(own)), pivots, apart) for n, own in points.groupby(points.map(len))}
 
     def described(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for size, rows in batch.groupby(batch["embedding"].map(len)):
-                units = _units(rows["embedding"])
+                given = np.stack(rows["embedding"]).astype(width)
                 near = np.zeros((len(rows), 0), np.int64)
                 if size in by_size:
-                    near = np.argsort(-(units @ by_size[size].T), axis=1, kind="stable")[:, :nearest]
+                    far = -(_units(given) @ by_size[size].T)
+                    near = np.argpartition(far, min(nearest, far.shape[1]) - 1, axis=1)[:, :nearest]
                 near = np.sort(near, axis=1)
                 sets = list(combinations(range(near.shape[1]), min(shared, near.shape[1])))
                 for chosen in sets:
@@ -88,10 +93,10 @@ def near_duplicates(
                         key = key * (pivots + 1) + near[:, place]
                     yield pd.DataFrame({
                         "list": key, "rep": rows["rep"].to_numpy(), "copies": rows["copies"].to_numpy(),
-                        "near": list(near.astype(np.int32)), "unit": [u.tobytes() for u in units],
+                        "near": list(near.astype(np.int32)), "vector": [v.tobytes() for v in given],
                     })
 
-    entries = distinct.mapInPandas(described, "list long, rep long, copies long, near array<int>, unit binary")
+    entries = distinct.mapInPandas(described, "list long, rep long, copies long, near array<int>, vector binary")
     long = entries.groupBy("list").count().where(F.col("count") > block)
     long = stage(long.select("list", F.ceil(F.col("count") / block).cast("int").alias("blocks")), "long-lists")
     own = F.pmod(F.xxhash64("rep"), F.coalesce("blocks", F.lit(1))).cast("int")
@@ -99,7 +104,7 @@ def near_duplicates(
         entries.join(long, "list", "left")
         .withColumn("own", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.coalesce("blocks", F.lit(1)) - 1)))
-        .select("list", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "rep", "copies", "near", "unit")
+        .select("list", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "rep", "copies", "near", "vector")
     )
 
     def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -108,10 +113,10 @@ def near_duplicates(
             starts = np.flatnonzero(np.r_[True, (keys[1:] != keys[:-1]).any(1)])
             ends = np.r_[starts[1:], len(rows)]
             rep, copies, side = (rows[c].to_numpy() for c in ("rep", "copies", "own"))
-            near, unit = rows["near"].to_numpy(), rows["unit"].to_numpy()
+            near, vector = rows["near"].to_numpy(), rows["vector"].to_numpy()
             found = []
             for begin, end in zip(starts[ends - starts > 1], ends[ends - starts > 1]):
-                a, b = _close(unit[begin:end], near[begin:end], keys[begin], side[begin:end])
+                a, b = _close(vector[begin:end], near[begin:end], keys[begin], side[begin:end])
                 if len(a):
                     found.append((a + begin, b + begin))
             if found:
@@ -122,9 +127,9 @@ def near_duplicates(
                 out = pd.DataFrame({"rep": rep[hit], "root": rep[label[hit]], "links": links[hit].astype(np.int64)})
                 yield out.groupby(["rep", "root"], as_index=False)["links"].sum()
 
-    def _close(units, near, key, side) -> tuple[np.ndarray, np.ndarray]:
+    def _close(given, near, key, side) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a list with a high cosine, each in only one of the lists and blocks that hold both."""
-        matrix = np.frombuffer(b"".join(units), np.float64).reshape(len(units), -1)
+        matrix = _units(np.frombuffer(b"".join(given), width).reshape(len(given), -1))
         a, b = np.nonzero(matrix @ matrix.T >= cosine)
         ahead = (a < b) & ((key[1] == key[2]) | (side[a] != side[b]))
         a, b = a[ahead], b[ahead]
