@@ -85,9 +85,19 @@ class Grammar:
     """Expands the symbols of a block."""
 
     def __init__(self, alphabet: int, rules: np.ndarray, spans: np.ndarray):
-        self.alphabet, self.rules = alphabet, rules.astype(np.int64)
         #: Number of ids that each symbol stands for.
         self.sizes = np.append(np.ones(alphabet, np.int64), spans)
+        # The ids of every symbol, one after the other: those of the rules are found by replacing pairs again and again.
+        ids = np.arange(alphabet, alphabet + len(rules))
+        while len(at := np.flatnonzero(ids >= alphabet)):
+            wide = np.ones(len(ids), np.int64)
+            wide[at] = 2
+            first = (np.cumsum(wide) - wide)[at]
+            pairs = rules[ids[at] - alphabet]
+            ids = np.repeat(ids, wide)
+            ids[first], ids[first + 1] = pairs[:, 0], pairs[:, 1]
+        self.ids = np.append(np.arange(alphabet), ids).astype("<u4")
+        self.begins = np.cumsum(self.sizes) - self.sizes
 
     @staticmethod
     def spans(alphabet: int, rules: np.ndarray) -> np.ndarray:
@@ -99,15 +109,9 @@ class Grammar:
 
     def expand(self, symbols: np.ndarray) -> np.ndarray:
         """The ids that the symbols stand for."""
-        ids = symbols.astype(np.int64)
-        while len(at := np.flatnonzero(ids >= self.alphabet)):
-            wide = np.ones(len(ids), np.int64)
-            wide[at] = 2
-            first = (np.cumsum(wide) - wide)[at]
-            pairs = self.rules[ids[at] - self.alphabet]
-            ids = np.repeat(ids, wide)
-            ids[first], ids[first + 1] = pairs[:, 0], pairs[:, 1]
-        return ids.astype("<u4")
+        sizes = self.sizes[symbols]
+        shift = self.begins[symbols] - (np.cumsum(sizes) - sizes)
+        return self.ids[np.repeat(shift, sizes) + np.arange(sizes.sum())]
 
     def between(self, symbols: np.ndarray, begin: int, end: int) -> np.ndarray:
         """The ids from place ``begin`` to before place ``end``; symbols outside are not expanded."""
