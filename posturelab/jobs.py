@@ -241,10 +241,10 @@ def stream_late_readings(spark, tables_dir):
 
 
 def stream_window_summary(spark, tables_dir):
-    out = new_run_dir(spark, "window-stream")
-    T.run_set_aside_stream(_archive_stream(spark, tables_dir), f"{out}/set_aside", f"{out}/_set_aside").awaitTermination()
-    T.run_window_summary_stream(_archive_stream(spark, tables_dir), f"{out}/summaries", f"{out}/_checkpoint").awaitTermination()
-    return spark.read.schema(T.WINDOW_SCHEMA).parquet(f"{out}/summaries")
+    """Reading-time windows of the archive stream, those still open at its end included."""
+    tables = T.window_tables(spark, new_run_dir(spark, "window-stream"))
+    T.run_window_summary_stream(_archive_stream(spark, tables_dir), tables).awaitTermination()
+    return T.window_summaries(tables, with_open=True)
 
 
 def stream_sitting_sessions(spark, tables_dir):

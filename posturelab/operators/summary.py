@@ -60,6 +60,14 @@ def window_stats(
     )
 
 
+def merge_stats(parts: DataFrame, window_col: str = "window_start_ms") -> DataFrame:
+    """:func:`window_stats` rows of whole windows from those of their parts."""
+    counts = F.array(*[F.sum(F.col("counts")[i]) for i in range(len(POSTURE_IDS))])
+    return parts.groupBy("user_id", window_col).agg(
+        counts.alias("counts"), F.min("start_time").alias("start_time"), F.max("end_time").alias("end_time"), F.sum("events").alias("events")
+    )
+
+
 def summarize(stats: DataFrame, group: Sequence[str] = ("user_id",), window_col: str = "window_start_ms") -> DataFrame:
     """Window summaries (dominant posture, time span, labels) from :func:`window_stats` rows."""
     pid = dominant_of(F.col("counts"))

@@ -183,6 +183,12 @@ class StepTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(_batch_path(self.path, batch_id - 1))
 
+    def latest(self) -> DataFrame:
+        """The version written last; empty if there is none."""
+        rows = _written(self.spark, self.path, self.schema)
+        last = rows.agg(F.max(BATCH_COL).alias("last")).first()["last"]
+        return rows.where(F.col(BATCH_COL) == F.lit(last)).drop(BATCH_COL)
+
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Writes the version of this micro-batch and returns it as written."""
         path = _batch_path(self.path, batch_id)

@@ -31,8 +31,8 @@ from posturelab.functions.records import history_columns, mqtt_payload, notifica
 from posturelab.functions.rules import classify, grade_of, is_alert, recommendation_of
 from posturelab.functions.timeutil import epoch_ms, floor_to, utc_date
 from posturelab.operators.events import KEY, accepted, decode_messages, rejected
-from posturelab.operators.summary import counts_from_stats, dominant_of, posture_histogram, preview_from_stats
-from posturelab.sinks.tables import KeyedTable
+from posturelab.operators.summary import counts_from_stats, dominant_of, merge_stats, posture_histogram, preview_from_stats, window_stats
+from posturelab.sinks.tables import KeyedTable, StepTable
 from posturelab.sources.archive import HISTORY_SCHEMA, MESSAGE_SCHEMA, topic_messages, user_or_default
 
 SUMMARY_SCHEMA = (
@@ -57,8 +57,12 @@ _RECORD = "topic STRING, kafka_partition INT, kafka_offset BIGINT"
 REJECTION_SCHEMA = f"{_RECORD}, kafka_ts TIMESTAMP, user_id BIGINT, value STRING, reason STRING"
 LATE_SCHEMA = f"{_RECORD}, user_id BIGINT, time_ms BIGINT, arrival_ms BIGINT, lag_ms BIGINT"
 WINDOW_SCHEMA = (
-    "user_id BIGINT, window_start_ms BIGINT, start_time BIGINT, end_time BIGINT, posture_id INT, grade STRING, recommendation STRING"
+    "user_id BIGINT, window_start_ms BIGINT, start_time BIGINT, end_time BIGINT, posture_id INT, grade STRING, recommendation STRING, "
+    "readings BIGINT"
 )
+LEFT_OUT_SCHEMA = f"{_RECORD}, user_id BIGINT, time_ms BIGINT, arrival_ms BIGINT, posture_id INT, reason STRING"
+#: Windows still open; the row without a user has the time that the stream has reached, as its window.
+OPEN_WINDOW_SCHEMA = "user_id BIGINT, window_start_ms BIGINT, counts ARRAY<BIGINT>, start_time BIGINT, end_time BIGINT, events BIGINT"
 SESSION_SCHEMA = "user_id BIGINT, session_start_ms BIGINT, session_end_ms BIGINT, readings BIGINT, posture_id INT"
 
 
@@ -430,23 +434,77 @@ def run_set_aside_stream(messages: DataFrame, out_path: str, checkpoint_dir: str
     return writer.start(out_path)
 
 
-def run_window_summary_stream(messages: DataFrame, out_path: str, checkpoint_dir: str, window: str = "2 minutes",
-                              delay: str = "2 minutes", max_ahead_ms: int = 60_000, dedupe_records: bool = True,
-                              processing_time: str | None = None):
-    """Reading-time window summaries with a watermark, each emitted once its window closes."""
-    events = _event_time_stream(messages, max_ahead_ms, dedupe_records).withWatermark("event_time", delay)
-    stats = events.groupBy("user_id", F.window("event_time", window).alias("w")).agg(
-        posture_histogram(F.col("posture_id")).alias("counts"),
-        F.min("time_ms").alias("start_time"),
-        F.max("time_ms").alias("end_time"),
-        F.count(F.lit(1)).alias("events"),
-    )
-    rows = stats.select(
-        "user_id", epoch_ms(F.col("w.start")).alias("window_start_ms"), "start_time", "end_time", "counts", "events"
-    ).select("user_id", "window_start_ms", "start_time", "end_time", *_labels())
-    writer = rows.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint_dir)
+@dataclass
+class WindowTables:
+    """What the stream of reading-time windows writes; every accepted reading is in one of the three."""
+
+    folder: str
+    open: StepTable
+
+    @property
+    def closed_path(self) -> str:
+        return f"{self.folder}/summaries"
+
+    @property
+    def left_out_path(self) -> str:
+        """Readings timed ahead of their arrival (``ahead``), and those whose window was closed (``late``)."""
+        return f"{self.folder}/left_out"
+
+
+def window_tables(spark: SparkSession, out_dir: str) -> WindowTables:
+    base = out_dir.rstrip("/")
+    return WindowTables(base, StepTable(spark, f"{base}/_open", OPEN_WINDOW_SCHEMA))
+
+
+def run_window_summary_stream(messages: DataFrame, tables: WindowTables, window_ms: int = WINDOW_MS, delay_ms: int = WINDOW_MS,
+                              max_ahead_ms: int = 60_000, dedupe_records: bool = True, processing_time: str | None = None):
+    """Reading-time window summaries, each written once its window closes.
+
+    A window closes when a reading timed ``delay_ms`` after its end has come.  Spark's own watermark would drop later
+    readings of closed windows; here they are written to a table, as are those timed more than ``max_ahead_ms`` after
+    their arrival.  :func:`window_summaries` also gives the windows still open.
+    """
+    ends = F.col("window_start_ms") + window_ms
+
+    def step(events: DataFrame, batch_id: int) -> None:
+        open_before = tables.open.before(batch_id)
+        clock = open_before.where("user_id is null").first()
+        reached = clock["window_start_ms"] if clock else -(2**62)
+        rows = events.withColumn("window_start_ms", floor_to(F.col("time_ms"), window_ms)).persist()
+        try:
+            timely = _timely(max_ahead_ms)
+            reason = F.when(~timely, "ahead").when(ends <= reached, "late")
+            left_out = rows.withColumn("reason", reason).where("reason is not null")
+            left_out.select(*KEY, "user_id", "time_ms", "arrival_ms", "posture_id", "reason").write.mode("overwrite").parquet(f"{tables.left_out_path}/batch={batch_id}")
+            newest = rows.where(timely).agg(F.max("time_ms").alias("t")).first()["t"]
+            now_reached = reached if newest is None else max(reached, newest - delay_ms)
+            fresh = window_stats(rows.where(reason.isNull()), window_ms).select(*open_before.columns)
+            known = merge_stats(open_before.where("user_id is not null").where(ends > reached).union(fresh))
+            mark = events.sparkSession.createDataFrame([(None, now_reached, None, None, None, None)], OPEN_WINDOW_SCHEMA)
+            known = tables.open.write(known.select(*mark.columns).union(mark), batch_id).where("user_id is not null")
+            _window_rows(known.where(ends <= now_reached)).write.mode("overwrite").parquet(f"{tables.closed_path}/batch={batch_id}")
+        finally:
+            rows.unpersist()
+        tables.open.forget(batch_id)
+
+    writer = stream_events(messages, dedupe_records).writeStream.foreachBatch(step).option("checkpointLocation", f"{tables.folder}/_checkpoint")
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
-    return writer.start(out_path)
+    return writer.start()
+
+
+def _window_rows(stats: DataFrame) -> DataFrame:
+    return stats.select("user_id", "window_start_ms", "start_time", "end_time", *_labels(), F.col("events").alias("readings"))
+
+
+def window_summaries(tables: WindowTables, with_open: bool = False) -> DataFrame:
+    """Summaries of the closed windows; ``with_open`` adds those still open, as they would be if the input ended here."""
+    spark = tables.open.spark
+    closed = spark.read.schema(WINDOW_SCHEMA).parquet(f"{tables.closed_path}/batch=*")
+    if not with_open:
+        return closed
+    waiting = _window_rows(tables.open.latest().where("user_id is not null"))
+    # The last version of the open windows still has those that its own step closed.
+    return closed.union(waiting.join(closed, ["user_id", "window_start_ms"], "left_anti"))
 
 
 def run_sitting_session_stream(messages: DataFrame, out_path: str, checkpoint_dir: str, gap: str = "5 minutes",

@@ -22,13 +22,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from posturelab.config import ALERT_TITLE, CHANNELS, DEFAULT_MQTT_TOPIC, POSTURE_IDS, WINDOW_MS
+from posturelab.config import ALERT_TITLE, CHANNELS, DEFAULT_MQTT_TOPIC, WINDOW_MS
 from posturelab.functions.records import HISTORY_COLUMNS, history_columns
 from posturelab.functions.rules import classify
 from posturelab.functions.timeutil import epoch_ms, floor_to
 from posturelab.operators.alerts import notification_record, outbox_rows, sent_after
 from posturelab.operators.events import decode_messages
-from posturelab.operators.summary import posture_histogram, summarize
+from posturelab.operators.summary import merge_stats, posture_histogram, summarize
 from posturelab.sinks.tables import KeyedTable, StepTable
 from posturelab.sources.archive import HISTORY_SCHEMA, NOTIFICATION_SCHEMA, OUTBOX_SCHEMA, TOPIC_SCHEMA, topic_messages, user_or_default
 from posturelab.streaming.alerts import BATCH_KEY, kafka_message_stream, run_rejection_stream
@@ -118,14 +118,6 @@ def _arrivals(messages: DataFrame) -> DataFrame:
     )
 
 
-def _merged(parts: DataFrame) -> DataFrame:
-    """One row per user and batch from partial ones."""
-    counts = F.array(*[F.sum(F.col("counts")[i]) for i in range(len(POSTURE_IDS))])
-    return parts.groupBy("user_id", "batch_start_ms").agg(
-        counts.alias("counts"), F.min("start_time").alias("start_time"), F.max("end_time").alias("end_time"), F.sum("events").alias("events")
-    )
-
-
 @dataclass
 class _Step:
     """One trigger of the alert query."""
@@ -154,9 +146,9 @@ class _Step:
         ends = F.col("batch_start_ms") + WINDOW_MS
         readings = arrived.where("user_id is not null").drop("topic", "kafka_partition", "newest_ms")
         known = tables.open.before(batch_id).union(readings).where(ends > closed_ms)
-        batches = tables.open.write(_merged(known), batch_id)
+        batches = tables.open.write(merge_stats(known, "batch_start_ms"), batch_id)
         if earliest_ms + WINDOW_MS <= closed_ms:
-            tables.late.write(_merged(readings.where(ends <= closed_ms)), batch_id)
+            tables.late.write(merge_stats(readings.where(ends <= closed_ms), "batch_start_ms"), batch_id)
         if now_closed_ms > closed_ms:
             self._summarise(batches.where(ends <= now_closed_ms), now_closed_ms, batch_id)
         else:

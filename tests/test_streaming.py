@@ -51,19 +51,34 @@ def test_window_stream_emits_closed_windows_and_drops_late(spark, work_dir):
         [(1, 250)],
         [(7, 30), (4, 130), (1, 9000)],
     ]
-    out, ckpt, source = f"{work_dir}/out", f"{work_dir}/ckpt", f"{work_dir}/source"
+    tables, source = T.window_tables(spark, f"{work_dir}/job"), f"{work_dir}/source"
     offset = 0
     seen = []
     for readings in runs:
         df = posture_messages(spark, readings).withColumn("kafka_offset", F.col("kafka_offset") + offset)
         offset += len(readings)
         df.coalesce(1).write.mode("append").parquet(source)
-        T.run_window_summary_stream(T.message_stream(spark, source), out, ckpt).awaitTermination()
-        rows = spark.read.parquet(out).collect() if _exists(spark, out) else []
+        T.run_window_summary_stream(T.message_stream(spark, source), tables).awaitTermination()
+        rows = T.window_summaries(tables).collect()
         seen.append(sorted((r.window_start_ms - BASE_MS, r.posture_id, r.start_time - BASE_MS, r.end_time - BASE_MS) for r in rows))
     assert seen[0] == []
     assert seen[1] == [(0, 2, 0, 119_000)]
     assert seen[2] == [(0, 2, 0, 119_000), (120_000, 4, 120_000, 130_000), (240_000, 1, 250_000, 250_000)]
+    left_out = spark.read.parquet(tables.left_out_path).collect()
+    assert [(r.time_ms - BASE_MS, r.reason) for r in left_out] == [(30_000, "late")]
+    still_open = T.window_summaries(tables, with_open=True).where(F.col("window_start_ms") > BASE_MS + 240_000).collect()
+    assert [(r.start_time - BASE_MS, r.readings) for r in still_open] == [(9_000_000, 1)]
+
+
+def test_window_stream_accounts_for_every_reading(spark, small_dir, work_dir):
+    m = read_messages(spark, f"{small_dir}/chair_messages.parquet")
+    _write_parts(m, f"{work_dir}/source", 2)
+    tables = T.window_tables(spark, f"{work_dir}/job")
+    T.run_window_summary_stream(T.message_stream(spark, f"{work_dir}/source", max_files_per_trigger=1), tables).awaitTermination()
+    left_out = spark.read.parquet(tables.left_out_path)
+    in_windows = T.window_summaries(tables, with_open=True).agg(F.sum("readings")).first()[0]
+    assert {r.reason for r in left_out.select("reason").distinct().collect()} == {"ahead", "late"}
+    assert in_windows + left_out.count() == E.event_core(m).count()
 
 
 def test_session_stream_joins_over_triggers_and_drops_late(spark, work_dir):
@@ -90,14 +105,6 @@ def test_readings_timed_ahead_are_set_aside(spark, small_dir, work_dir):
     assert bag(aside.select(*expected.columns).collect()) == bag(expected.collect())
 
 
-def _exists(spark, path):
-    try:
-        spark.read.parquet(path)
-        return True
-    except Exception:
-        return False
-
-
 def test_late_reading_stream_matches_batch_rule(spark, small_dir, work_dir):
     m = read_messages(spark, f"{small_dir}/chair_messages.parquet")
     from posturelab.operators.quality import late_readings
