@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from posturelab.llm import (
@@ -83,9 +83,12 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents")
     found = personal_data.find(docs, personal_data.fit(docs))
     own = F.split("base_spans", ",")
-    counts = [F.size(F.filter(own, lambda s, k=k: s.startswith(f"{k}:"))).cast("long").alias(f"n_{k}") for k in personal_data.KINDS]
+
+    def number_of(kind: str) -> Column:
+        return F.size(F.filter(own, lambda span: span.startswith(f"{kind}:"))).cast("long").alias(f"n_{kind}")
+
     return found.select(
-        "doc_id", *counts, F.sha2(F.col("base_spans").cast("binary"), 256).alias("base_sha256"), F.col("spans")
+        "doc_id", *map(number_of, personal_data.KINDS), F.sha2(F.col("base_spans").cast("binary"), 256).alias("base_sha256"), F.col("spans")
     )
 
 
