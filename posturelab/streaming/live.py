@@ -197,9 +197,12 @@ class _Step:
             # A later alert to users messaged longer ago is sent in any case.
             recent = spaced.groupBy("user_id").agg(F.max("batch_start_ms").alias("batch_start_ms"))
             tables.sent.write(recent.where(F.col("batch_start_ms") + self.cooldown_ms > closed_ms - WINDOW_MS), batch_id)
+        alerts = alerts.persist()
         tables.notifications.write(alerts, batch_id)
-        written = alerts.where("sent")
-        tables.outbox.write(outbox_rows(written, self.mqtt_topic, self.title), batch_id)
+        tables.outbox.write(outbox_rows(alerts.where("sent"), self.mqtt_topic, self.title), batch_id)
+        alerts.unpersist()
+        if self.cooldown_ms is not None:
+            spaced.unpersist()
 
 
 def run_alerts(
