@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from posturelab.config import DEFAULT_MQTT_TOPIC
+from posturelab.functions.rules import grade_of, is_alert, recommendation_of
 from posturelab.operators import alerts as A
 from posturelab.operators import calibration as C
 from posturelab.operators import events as E
@@ -27,7 +28,7 @@ from posturelab.plans import ingest as I
 from posturelab.sources import archive as src
 from posturelab.streaming import alerts as T
 from posturelab.streaming import live as V
-from posturelab.workspace import new_run_dir
+from posturelab.workspace import new_run_dir, stage
 
 
 def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -409,6 +410,19 @@ def body_threshold_calibration(spark, tables_dir):
     return C.user_threshold_calibration(src.read_calibration(spark, src.table_path(tables_dir, "body_calibration")))
 
 
+def personal_posture_alerts(spark, tables_dir):
+    """Windows judged by each user's own thresholds beside the standard ones; alerts by the former are written to a log."""
+    thresholds = C.user_threshold_calibration(_calibration(spark, tables_dir))
+    found = stage(C.personal_summaries(E.decode_readings(_messages(spark, tables_dir)), thresholds), "personal-summaries")
+    personal = F.col("personal_posture_id")
+    found = found.withColumns({"grade": grade_of(personal), "recommendation": recommendation_of(personal)})
+    log = B.backfill_tables(spark, new_run_dir(spark, "personal-alerts")).notifications
+    log.append(A.notification_record(found.withColumn("posture_id", personal)), 0)
+    return found.select(
+        "user_id", "window_start_ms", "posture_id", "personal_posture_id", is_alert(F.col("grade")).alias("personal_alert"), "recommendation"
+    )
+
+
 def _model_path(spark) -> str:
     return f"{new_run_dir(spark, 'posture-model')}/model"
 
