@@ -23,6 +23,7 @@ last occurrence of a name.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Sequence
 from functools import reduce
 from operator import add, or_
@@ -66,9 +67,18 @@ def _exact_number(text: Column) -> Column:
     )
 
 
-def with_decode(df: DataFrame, value_col: str = "value", fields: Sequence[str] = READING_FIELDS) -> DataFrame:
+def _ascii_lower(text: Column) -> Column:
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
+def with_decode(
+    df: DataFrame, value_col: str = "value", fields: Sequence[str] = READING_FIELDS, lenient: bool = False
+) -> DataFrame:
     """``df`` plus ``reason``, ``defaulted`` and one column per reading field.
 
+    With ``lenient``, names match whatever the case of their ASCII letters, and fields
+    whose names are still unknown are ignored with their values.
+
     ``reason`` is null for an accepted body.  ``defaulted`` lists the fields read as
     0, in field order.  Channels are ``int`` and ``time`` is ``bigint``, defaults
     applied; values of rejected bodies are meaningless.
@@ -82,10 +92,11 @@ def with_decode(df: DataFrame, value_col: str = "value", fields: Sequence[str] =
     cols = df.columns
     body = F.col("_body")
     parsed = df.select(*cols, parse_body(F.col(value_col)).alias("_body"))
+    names = F.transform(F.map_keys(body), _ascii_lower) if lenient else F.map_keys(body)
     parsed = parsed.select(
         *cols,
         "_body",
-        F.reverse(F.map_keys("_body")).alias("_keys_last_first"),
+        F.reverse(names).alias("_keys_last_first"),
         F.reverse(F.map_values("_body")).alias("_values_last_first"),
     )
     places = parsed.select(
@@ -97,10 +108,11 @@ def with_decode(df: DataFrame, value_col: str = "value", fields: Sequence[str] =
     # Names are compared one by one only where there are more of them than known ones that were found.
     found = reduce(add, [F.when(F.col(f"_place_{n}") > 0, 1).otherwise(0) for n in READING_FIELDS])
     others = F.size(F.array_except(F.map_keys(body), F.array(*[F.lit(f) for f in READING_FIELDS]))) > 0
+    unknown = F.lit(False) if lenient else F.when(F.size("_values_last_first") != found, others).otherwise(F.lit(False))
     texts = places.select(
         *cols,
         body.isNull().alias("_malformed"),
-        F.when(F.size("_values_last_first") != found, others).otherwise(F.lit(False)).alias("_unknown"),
+        unknown.alias("_unknown"),
         *[F.get("_values_last_first", F.col(f"_place_{n}") - 1).alias(f"_text_{n}") for n in fields],
     )
     # Nearly all numbers are plain integers, which the string cast takes.  Rows with any other text go through the exact

@@ -25,6 +25,7 @@ from posturelab.operators import sequences as S
 from posturelab.operators import summary as W
 from posturelab.plans import backfill as B
 from posturelab.plans import ingest as I
+from posturelab.plans import repair as P
 from posturelab.sources import archive as src
 from posturelab.streaming import alerts as T
 from posturelab.streaming import live as V
@@ -290,6 +291,19 @@ def recover_missing_users(spark, tables_dir):
     return R.recover_missing_users(_messages(spark, tables_dir))
 
 
+def quarantine_replay(spark, tables_dir):
+    """Messages quarantined for new or respelled fields, brought back into the written events and history."""
+    tables = P.archive_tables(spark, new_run_dir(spark, "quarantine-replay"))
+    P.fill_archive(_messages(spark, tables_dir), tables)
+    return P.replay_quarantine(tables, run_id=1)
+
+
+def repaired_posture_history(spark, tables_dir):
+    """The history rebuilt from the archive: resent messages dropped, clocks set right, missing users filled in."""
+    tables = B.backfill_tables(spark, new_run_dir(spark, "repaired-history"))
+    return P.repaired_posture_history(_messages(spark, tables_dir), tables.history, tables.quarantine_path)
+
+
 def rule_order_impact(spark, tables_dir):
     """Windows whose posture would change if the mid-seat rule came before the on-edge rule."""
     return W.rule_order_impact(_messages(spark, tables_dir))

@@ -7,7 +7,7 @@ aggregation, so a hot device or user is combined before its shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from posturelab.config import CHANNELS, WINDOW_MS
@@ -57,11 +57,14 @@ def late_arrival_report(events: DataFrame, window_ms: int = WINDOW_MS, delay_ms:
     )
 
 
+def clock_fault(time_ms: Column, arrival_ms: Column, ahead_ms: int = 60_000, stale_ms: int = MS_PER_DAY) -> Column:
+    """``ahead`` for a time after the arrival, ``stale`` for one far before it, null for a sound clock."""
+    return F.when(time_ms > arrival_ms + ahead_ms, F.lit("ahead")).when(time_ms < arrival_ms - stale_ms, F.lit("stale"))
+
+
 def clock_fault_report(events: DataFrame, ahead_ms: int = 60_000, stale_ms: int = MS_PER_DAY) -> DataFrame:
     """Per user and kind: readings timed ahead of arrival, or far older than arrival."""
-    kind = F.when(F.col("time_ms") > F.try_add(F.col("arrival_ms"), F.lit(ahead_ms).cast("bigint")), F.lit("ahead")).when(
-        F.try_subtract(F.col("arrival_ms"), F.col("time_ms")) > F.lit(stale_ms), F.lit("stale")
-    )
+    kind = clock_fault(F.col("time_ms"), F.col("arrival_ms"), ahead_ms, stale_ms)
     return (
         events.select("user_id", "time_ms", kind.alias("kind"))
         .where(F.col("kind").isNotNull())

@@ -11,19 +11,15 @@ from posturelab.sources.archive import distinct_records
 from posturelab.workspace import stage
 
 
-def recover_missing_users(messages: DataFrame, reach_ms: int = 300_000, chunk_ms: int = 3_600_000) -> DataFrame:
-    """One row per accepted record without a user: the user of the nearest reading of the same chair, and the gap.
+def nearest_users(readings: DataFrame, reach_ms: int = 300_000, chunk_ms: int = 3_600_000) -> DataFrame:
+    """For each chair and instant with a reading without a user: ``nearest``, the closest reading of the chair that has one.
 
-    Only readings at most ``reach_ms`` away count; of two equally near ones the earlier, then the lowest
-    user id.  Without any, the record stays with user 1 and the gap is null.
+    ``readings`` hold ``user_id``, ``chair_id`` and ``time_ms``. ``nearest`` holds the gap, time and user, and is null
+    if no reading is within ``reach_ms``; of two equally near ones it is the earlier, then the one with the lowest user.
 
     Chairs are worked through in chunks of time.  A chunk holds each instant of a chair once, and sees the readings
     within reach of its borders, so its size depends on its length and not on the number of records.
     """
-    readings = stage(
-        distinct_records(accepted(decode_messages(messages)).select(*KEY, "user_id", "chair_id", "time_ms")), "chair-readings"
-    )
-    lost = readings.where("user_id is null").drop("user_id")
     time = F.col("time_ms")
     near = [F.try_subtract(time, F.lit(reach_ms)), time, F.try_add(time, F.lit(reach_ms))]
     known = (
@@ -31,7 +27,7 @@ def recover_missing_users(messages: DataFrame, reach_ms: int = 300_000, chunk_ms
         .groupBy("chair_id", "time_ms").agg(F.min("user_id").alias("user_id"))
         .withColumn("chunk", F.explode(F.array_distinct(F.array_compact(F.array(*[floor_div(t, chunk_ms) for t in near])))))
     )
-    asked = lost.where("chair_id is not null").select("chair_id", "time_ms").distinct().select(
+    asked = readings.where("user_id is null and chair_id is not null").select("chair_id", "time_ms").distinct().select(
         "chair_id", "time_ms", F.lit(None).cast("bigint").alias("user_id"), floor_div(time, chunk_ms).alias("chunk")
     )
     chunk = Window.partitionBy("chair_id", "chunk")
@@ -49,8 +45,19 @@ def recover_missing_users(messages: DataFrame, reach_ms: int = 300_000, chunk_ms
         within_reach("before", F.try_subtract(time, F.col("before.time_ms"))),
         within_reach("after", F.try_subtract(F.col("after.time_ms"), time)),
     )
-    found = sides.where("user_id is null").select("chair_id", "time_ms", nearest.alias("nearest"))
-    return lost.join(found, ["chair_id", "time_ms"], "left").select(
+    return sides.where("user_id is null").select("chair_id", "time_ms", nearest.alias("nearest"))
+
+
+def recover_missing_users(messages: DataFrame, reach_ms: int = 300_000) -> DataFrame:
+    """One row per accepted record without a user: the user of the nearest reading of the same chair, and the gap.
+
+    Only readings at most ``reach_ms`` away count.  Without any, the record stays with user 1 and the gap is null.
+    """
+    readings = stage(
+        distinct_records(accepted(decode_messages(messages)).select(*KEY, "user_id", "chair_id", "time_ms")), "chair-readings"
+    )
+    lost = readings.where("user_id is null").drop("user_id")
+    return lost.join(nearest_users(readings, reach_ms), ["chair_id", "time_ms"], "left").select(
         *KEY, "chair_id", "time_ms",
         F.coalesce("nearest.user_id", F.lit(1)).cast("bigint").alias("recovered_user_id"),
         F.col("nearest.gap_ms").alias("gap_ms"),
