@@ -2,13 +2,15 @@
 
 A logistic regression over hashed word n-grams tells the licence families apart.  It is trained on
 notices of each family, whole and in part, and on paragraphs of the corpus itself as the class
-``unknown``.  A prediction counts only if its probability passes a fixed cutoff, and if the passage
-holds enough of a notice of that family, word for word.  All steps are DataFrame operations that run in the JVM.
+``unknown``.  A prediction counts only if its probability passes a cutoff, which is set so that hardly any of the
+paragraphs held back from training would pass it, and if the passage holds enough of a notice of that family, word for
+word.  All steps are DataFrame operations that run in the JVM.
 """
 
 from __future__ import annotations
 
 import re
+from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
@@ -20,21 +22,35 @@ from posturelab.workspace import stage
 
 #: Opening words and usual notices of the licence families.
 NOTICES = [
+    ("agpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation."),
+    ("agpl", "Licensed under the GNU Affero General Public License, version 3."),
+    ("agpl", "SPDX-License-Identifier: AGPL-3.0-or-later"),
     ("apache", "Licensed under the Apache License, Version 2.0."),
     ("apache", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.'),
     ("apache", "SPDX-License-Identifier: Apache-2.0"),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"),
     ("bsd", "Released under the BSD 3-Clause License."),
     ("bsd", "SPDX-License-Identifier: BSD-3-Clause"),
+    ("boost", "Distributed under the Boost Software License, Version 1.0."),
+    ("boost", "SPDX-License-Identifier: BSL-1.0"),
     ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("cc-by", "Licensed under CC BY 4.0."),
     ("cc-by-nc", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
     ("cc-by-nc", "Licensed under CC BY-NC 4.0."),
     ("cc-by-sa", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
     ("cc-by-sa", "Licensed under CC BY-SA 4.0."),
+    ("cc0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
+    ("cc0", "Released under CC0 1.0 Universal."),
+    ("cc0", "SPDX-License-Identifier: CC0-1.0"),
+    ("epl", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0."),
+    ("epl", "Released under the Eclipse Public License, version 2.0."),
+    ("epl", "SPDX-License-Identifier: EPL-2.0"),
     ("gpl", "This work is licensed under the GNU General Public License, version 3."),
     ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation."),
     ("gpl", "SPDX-License-Identifier: GPL-3.0-or-later"),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
+    ("isc", "Released under the ISC License."),
+    ("isc", "SPDX-License-Identifier: ISC"),
     ("lgpl", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License."),
     ("mit", "Released under the MIT License."),
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
@@ -43,6 +59,8 @@ NOTICES = [
     ("mpl", "Released under the Mozilla Public License, version 2.0."),
     ("proprietary", "All rights reserved."),
     ("proprietary", "All rights reserved. No part of this publication may be reproduced, distributed, or transmitted in any form without prior written permission."),
+    ("unlicense", "This is free and unencumbered software released into the public domain."),
+    ("unlicense", "SPDX-License-Identifier: Unlicense"),
 ]
 FAMILIES = ("unknown", *sorted({family for family, _ in NOTICES}))
 FEATURES = 1 << 13
@@ -82,10 +100,36 @@ def _notices(spark: SparkSession) -> DataFrame:
     return spark.sql(f"select * from values {rows} as t(family, notice)").select("family", _words(F.col("notice")).alias("words"))
 
 
-def fit(docs: DataFrame, sample: int = 500) -> LogisticRegressionModel:
+@dataclass(frozen=True)
+class Classifier:
+    """The trained model, and the probability from which on it is believed."""
+
+    model: LogisticRegressionModel
+    cutoff: float
+
+    def classify(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the likeliest ``family`` of their ``words`` and its ``probability``."""
+        place = F.col("prediction").cast("int") + 1
+        return self.model.transform(_featured(rows)).select(
+            *rows.columns, F.element_at(F.array(*map(F.lit, FAMILIES)), place).alias("family"),
+            F.element_at(vector_to_array("probability"), place).alias("probability"),
+        )
+
+
+def _cutoff(model: LogisticRegressionModel, held_back: DataFrame, mistaken: float, words: int = 12) -> float:
+    """The probability that a share ``mistaken`` of the paragraphs, in pieces as long as a notice, reach for some family."""
+    starts = F.sequence(F.lit(1), F.size("words"), F.lit(words))
+    pieces = held_back.select(F.explode(F.transform(starts, lambda i: F.slice("words", i, words))).alias("words"))
+    of_families = F.slice(vector_to_array("probability"), 2, len(FAMILIES) - 1)
+    scores = model.transform(_featured(pieces)).select(F.array_max(of_families).alias("score"))
+    return max(0.5, scores.agg(F.percentile("score", 1 - mistaken)).first()[0] or 0.0)
+
+
+def fit(docs: DataFrame, sample: int = 500, mistaken: float = 0.001) -> Classifier:
     """Trains the classifier on the notices and on paragraphs of at most ``sample`` documents.
 
-    Paragraphs that hold a word naming a licence, or reserve rights, are no examples of ``unknown``.
+    Paragraphs that hold a word naming a licence, or reserve rights, are no examples of ``unknown``.  Those of every third
+    document are held back, to find the cutoff that at most a share ``mistaken`` of them would pass; it is at least a half.
     """
     spark = docs.sparkSession
     notices = _notices(spark)
@@ -99,7 +143,8 @@ def fit(docs: DataFrame, sample: int = 500) -> LogisticRegressionModel:
     ids = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     texts = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id", "left_semi")
     other = paragraphs(texts).where("not concat_ws(' ', words) rlike 'licen[cs]|copyright|permission|redistribut|rights reserved'")
-    unknown = other.select(F.lit(1.0).alias("place"), "words")
+    held_back = F.pmod(F.xxhash64("doc_id"), F.lit(3)) == 0
+    unknown = other.where(~held_back).select(F.lit(1.0).alias("place"), "words")
     common = F.transform(F.array(*[F.lit(w) for w in ("the of and a this", "under the terms", "in any form", "version", "free", "public work")]), lambda x: F.split(x, " "))
     plain = spark.range(1).select(F.lit(1.0).alias("place"), F.explode(common).alias("words"))
     rows = stage(_featured(known.union(unknown).union(plain)).select((F.col("place") - 1).alias("label"), "features"), "paragraphs")
@@ -109,7 +154,7 @@ def fit(docs: DataFrame, sample: int = 500) -> LogisticRegressionModel:
     learner = LogisticRegression(weightCol="weight", regParam=2e-4, elasticNetParam=0.5, maxIter=25, family="multinomial", standardization=False)
     model = learner.fit(weighed)
     weighed.unpersist()
-    return model
+    return Classifier(model, _cutoff(model, other.where(held_back), mistaken))
 
 
 def _plain_words(notice: str) -> list[str]:
@@ -165,26 +210,21 @@ def passages(docs: DataFrame, matching: float) -> DataFrame:
     )
 
 
-def scan(docs: DataFrame, model: LogisticRegressionModel, sure: float = 0.6, matching: float = 0.6) -> DataFrame:
+def scan(docs: DataFrame, classifier: Classifier, matching: float = 0.6) -> DataFrame:
     """Licence notices of the documents: ``doc_id``, ``paragraph``, ``family``, ``probability`` and ``match``.
 
-    There is one row for each family that a paragraph names.  ``match`` is the share of a notice's words and word
-    pairs that the passage holds; only passages with a probability of at least ``sure`` and a match of at least
-    ``matching`` count.  Null and empty texts have no paragraphs.
+    There is one row for each family that a paragraph names.  Passages are classified first; a family that reaches the
+    classifier's cutoff is then confirmed by its notices.  ``match`` is the share of a notice's words and word pairs that
+    the passage holds, and must be at least ``matching``.  Null and empty texts have no paragraphs.
     """
-    names = F.array(*map(F.lit, FAMILIES))
     templates = ", ".join(f"({number}, '{family}', '{text}')" for number, (family, text) in enumerate(NOTICES))
-    notices = docs.sparkSession.sql(f"select * from values {templates} as t(notice, own, text)").select(
-        "notice", "own", F.array_distinct(_grams(_words(F.col("text")))).alias("wanted")
+    notices = docs.sparkSession.sql(f"select * from values {templates} as t(notice, family, text)").select(
+        "notice", "family", F.array_distinct(_grams(_words(F.col("text")))).alias("wanted")
     )
+    named = classifier.classify(passages(docs, matching)).where(F.col("probability") >= classifier.cutoff)
     share = F.size(F.array_intersect("wanted", _grams(F.col("around")))) / F.size("wanted")
-    alike = passages(docs, matching).join(F.broadcast(notices), "notice").withColumn("match", share).where(F.col("match") >= matching)
-    scored = model.transform(_featured(alike)).select(
-        "doc_id", "paragraph", "own", "match",
-        F.element_at(names, F.col("prediction").cast("int") + 1).alias("family"),
-        F.element_at(vector_to_array("probability"), F.col("prediction").cast("int") + 1).alias("probability"),
-    )
-    return scored.where((F.col("family") == F.col("own")) & (F.col("probability") >= sure)).groupBy("doc_id", "paragraph", "family").agg(
+    confirmed = named.join(F.broadcast(notices), ["notice", "family"]).withColumn("match", share).where(F.col("match") >= matching)
+    return confirmed.groupBy("doc_id", "paragraph", "family").agg(
         F.max("probability").alias("probability"), F.max("match").alias("match")
     )
 

@@ -14,9 +14,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from posturelab.workspace import stage
+
 #: Lower-case ASCII letters and all bytes of other scripts stay; the rest separates words.
 _LETTERS = bytes(b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 
@@ -26,12 +28,14 @@ class Settings:
     """How the model is fitted.
 
     At most ``sample_per_class`` labelled texts of each class take part, and features found in at least
-    ``min_texts`` of them.
+    ``min_texts`` of them.  Together the texts hold at most ``max_features`` distinct features each, at four bytes, which
+    bounds the memory of the task that fits; a text with over a hundredth of them takes no part.
     """
 
     sample_per_class: int = 8000
     hash_bits: int = 22
     min_texts: int = 3
+    max_features: int = 40_000_000
     alpha: float = 3.0
     beta: float = 1.0
     l1: float = 6.0
@@ -101,6 +105,17 @@ def ftrl_fit(texts: list[np.ndarray], labels: np.ndarray, s: Settings) -> tuple[
     return names[used], weights(used), float(weights(np.array([size]))[0])
 
 
+def within_budget(texts: DataFrame, most: int) -> DataFrame:
+    """Rows of ``texts`` in the order of a hash of ``doc_id``, until their ``size`` adds up to ``most``.
+
+    ``texts`` are the few thousand chosen for fitting, so that one task can add up their sizes.
+    """
+    in_order = Window.orderBy(F.xxhash64("doc_id"), "doc_id")
+    sizes = texts.select("doc_id", "size").where(F.col("size") <= most / 100)
+    taken = sizes.withColumn("total", F.sum("size").over(in_order)).where(F.col("total") <= most)
+    return texts.join(F.broadcast(taken.select("doc_id")), "doc_id", "left_semi")
+
+
 def held_out(doc_id: Column) -> Column:
     """Whether a document is kept from fitting: one in three, by a checksum of its id."""
     return F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1
@@ -128,7 +143,10 @@ def fit(docs: DataFrame, labels: DataFrame, settings: Settings = Settings()) ->
         return marks.where(F.col("toxic") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(s.sample_per_class)
 
     def train(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches), ignore_index=True).sort_values("doc_id")
+        parts = list(batches)
+        if not parts:
+            return
+        rows = pd.concat(parts, ignore_index=True).sort_values("doc_id")
         texts = [np.frombuffer(b, "<i4") for b in rows["features"]]
         at, weights, bias = ftrl_fit(texts, rows["toxic"].to_numpy(), s)
         yield pd.DataFrame({"feature": np.append(at, -1), "weight": np.append(weights, bias)})
@@ -136,7 +154,8 @@ def fit(docs: DataFrame, labels: DataFrame, settings: Settings = Settings()) ->
     # At most 2 * sample_per_class ids: small enough for every task, so that no text is shuffled.
     chosen = docs.select("doc_id", "text").join(F.broadcast(sample(1).union(sample(0))), "doc_id")
     features = chosen.select("doc_id", "toxic", distinct_features(F.coalesce("text", F.lit(""))).alias("features"))
-    rows = features.repartition(1).mapInPandas(train, "feature long, weight double").toPandas().sort_values("feature")
+    features = within_budget(stage(features.withColumn("size", F.octet_length("features") / 4), "text-features"), s.max_features)
+    rows = features.drop("size").repartition(1).mapInPandas(train, "feature long, weight double").toPandas().sort_values("feature")
     if rows.empty:
         return nothing
     # The classes were sampled apart: give the bias back their true proportion.

@@ -111,6 +111,14 @@ def test_toxicity_on_held_out_texts(spark):
     assert none.score("anything") < 0.01
 
 
+def test_texts_to_fit_keep_to_their_budget(spark):
+    sizes = [(i, 5000 if i % 50 == 0 else 10 + i % 7) for i in range(400)]
+    texts = spark.createDataFrame(sizes, "doc_id long, size long")
+    taken = [r["size"] for r in toxicity.within_budget(texts, 2000).collect()]
+    assert max(taken) <= 20 and 1980 < sum(taken) <= 2000
+    assert toxicity.within_budget(texts, 10**7).count() == 400
+
+
 def test_tokens_equal_those_of_the_tokenizer_library(spark, odd_texts):
     ranks = file("byte_bpe_50k.tiktoken")
     own = byte_bpe.encoder(ranks)
@@ -287,6 +295,12 @@ LABELLED = [
     ("apache", " * Licensed under the Apache License, Version 2.0 (the \"License\");\n * you may not use this file except in compliance with the License."),
     ("cc-by-sa", "This work is licensed under a Creative Commons\nAttribution-ShareAlike 4.0 International License."),
     ("mit", "This project is released under the MIT License."),
+    ("agpl", "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU Affero General Public License as\npublished by the Free Software Foundation, either version 3 of the"),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that the above"),
+    ("epl", "This program and the accompanying materials are made\navailable under the terms of the Eclipse Public License 2.0\nwhich is available at"),
+    ("cc0", "To the extent possible under law, Ann Stone has waived all copyright and\nrelated or neighboring rights to River Walks."),
+    ("unlicense", "This is free and unencumbered software released into the public domain."),
+    ("boost", "Distributed under the Boost Software License, Version 1.0.\n(See accompanying file)"),
     (None, "My driving license is old and was released under the bed."),
     (None, "Permission was granted to any person to walk along the river, free of charge."),
     (None, "The terms of the general public are free, as published by the valley."),
@@ -304,6 +318,15 @@ def test_wrapped_notices_and_lines_that_only_sound_like_one(spark):
     assert {i: (f, texts[i]) for i, f in found.items() if f != want[i]} == {}
 
 
+def test_cutoff_keeps_held_back_paragraphs_out(spark):
+    trained = licences.fit(docs(spark, [prose(i, 60) for i in range(60)]))
+    assert 0.5 <= trained.cutoff < 0.9
+    close = spark.createDataFrame([("released under the mit".split(),), (prose(1, 30).split(),)], "words array<string>")
+    raised = licences._cutoff(trained.model, close, mistaken=0.0)
+    best = max(r["probability"] for r in trained.classify(close).where("family <> 'unknown'").collect())
+    assert raised == pytest.approx(max(0.5, best))
+
+
 def test_repeated_words_against_brute_force():
     rnd = random.Random(9)
     for _ in range(300):
