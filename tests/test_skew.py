@@ -9,9 +9,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from helpers import BASE_MS, TEMPLATES, bag
+from helpers import BASE_MS, TEMPLATES, bag, messages
 from posturelab import jobs
-from posturelab.sources.archive import MESSAGE_SCHEMA
+from posturelab.sources.archive import MESSAGE_SCHEMA, message_value
 from posturelab.statements import STATEMENTS
 
 UTC = datetime.timezone.utc
@@ -84,3 +84,12 @@ def test_session_spans_hour_chunks(spark, skewed_dir):
     sessions = {r.session_start_ms: r for r in jobs.sitting_sessions(spark, skewed_dir).where("user_id = 2").collect()}
     first = sessions[BASE_MS]
     assert first.session_end_ms == BASE_MS + 79 * 240_000 and first.readings == 80
+
+
+def test_tasks_do_not_gather_their_part_of_the_archive_to_find_copies(spark):
+    records = messages(spark, [dict(value=f"body {i % 50}", offset=i % 50) for i in range(100)])
+    bodies = message_value(records)
+    plan = bodies._jdf.queryExecution().executedPlan().toString()
+    before_shuffle = plan.split("Exchange", 1)[1]
+    assert "Aggregate" not in before_shuffle
+    assert sorted(r.value for r in bodies.collect()) == sorted(f"body {i}" for i in range(50))
