@@ -77,6 +77,24 @@ def test_classifier_apply_scores_every_reading(spark, data_root):
     assert applied.where((F.col("predicted") < 1) | (F.col("predicted") > 8)).count() == 0
 
 
+def _made_up_calibration(spark, n):
+    """Made-up readings whose posture follows from pressure and distance, with some noise."""
+    noise = [(i * 7919) % 1009 for i in range(n)]
+    rows = [(i, 1, 1, 1, None, x, (x * 3) % 1400, i % 1300, 700 + x % 90, x % 61, i % 47, 80 + x % 50, 1 + (x // 200 + (i % 47) // 20) % 8)
+            for i, x in enumerate(noise)]
+    return spark.createDataFrame(rows, CALIBRATION_SCHEMA)
+
+
+def test_clusters_are_fitted_on_parts_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(L, "CLUSTER_PART_ROWS", 100, raising=False)
+    parts, fit = [], L.KMeans.fit
+    monkeypatch.setattr(L.KMeans, "fit", lambda self, data: parts.extend(data.rdd.glom().map(len).collect()) or fit(self, data))
+    cal = _made_up_calibration(spark, 1000).coalesce(1)
+    clusters = L.reading_clusters(cal.limit(0), cal, k=3, max_iter=3).collect()
+    assert sum(r.size for r in clusters) == sum(parts) == 1000
+    assert max(parts) < 200
+
+
 def test_threshold_fit_and_clusters_run_on_all_rows(spark, data_root):
     tables = f"{data_root}/odd"
     fit = jobs.user_threshold_calibration(spark, tables).collect()
