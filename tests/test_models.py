@@ -85,6 +85,21 @@ def _made_up_calibration(spark, n):
     return spark.createDataFrame(rows, CALIBRATION_SCHEMA)
 
 
+def test_batch_scoring_gives_the_labels_of_the_model(spark):
+    cal = _made_up_calibration(spark, 1500)
+    model = L.fit_posture_classifier(cal, num_trees=7, max_depth=6)
+    # Made-up readings: those of the calibration, some without a channel.
+    readings = cal.select(
+        F.lit("t").alias("topic"), F.lit(0).alias("kafka_partition"), F.col("sample_id").alias("kafka_offset"), "user_id",
+        *[F.when(F.col("sample_id") % 11 != i, F.col(c)).alias(c) for i, c in enumerate(L.FEATURES)],
+    )
+    expected = {r.kafka_offset: r.predicted for r in L.predict(model, readings).collect()}
+    assert len(set(expected.values())) > 3
+    applied = L.posture_classifier_apply(model, readings)
+    assert {r.kafka_offset: r.predicted for r in applied.collect()} == expected
+    assert "ArrowEvalPython" in applied._jdf.queryExecution().toString()
+
+
 def test_clusters_are_fitted_on_parts_of_bounded_size(spark, monkeypatch):
     monkeypatch.setattr(L, "CLUSTER_PART_ROWS", 100, raising=False)
     parts, fit = [], L.KMeans.fit
